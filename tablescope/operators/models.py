@@ -200,64 +200,103 @@ class TrainResult:
     labels: list
 
 
-def train_and_evaluate(
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core, so a fit uses the whole cluster.
+
+    A large input already has many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+@dataclass
+class PreparedData:
+    """Complete rows, class dictionary and holdout split, shared by any number of fits."""
+
+    features: list[str]
+    target: str
+    target_type: T.DataType
+    labels: list
+    total_rows: int
+    train: DataFrame
+    test: DataFrame
+    train_rows: int
+    split: KeyedSubset
+
+    def release(self) -> None:
+        """Drop the cached training rows."""
+        self.train.unpersist()
+
+
+def prepare_training(
     df: DataFrame,
     features: Sequence[str],
     target: str,
-    model_type: str = "random_forest",
     test_size: float = 0.2,
     seed: int = 42,
     key: Sequence[str] | None = None,
     max_rows: int | None = None,
-    model_path: str | None = None,
     max_classes: int = 100,
-    **params,
-) -> TrainResult:
-    """Train one classifier and report on a holdout.
+) -> PreparedData:
+    """Steps 1-4 of :func:`train_and_evaluate`: complete rows, classes, optional cap, split.
 
-    1. Project ``key + features + target`` and drop rows with a null or NaN in
-       any feature or the target; ``total_rows`` counts what is left.
-    2. Build the class dictionary from those rows, before any split.
-    3. With ``max_rows``, keep a keyed Bernoulli sample of about that many rows.
-    4. Split by key: ``ceil(test_size * d)`` of the ``d`` distinct keys are test.
-    5. Fit on the (persisted) training rows; ``train_seconds`` is the fit alone.
-    6. Score the test rows, save the model to ``model_path`` (replacing any
-       earlier one) and report.
+    The training rows are persisted (memory, spilling to disk); if an
+    executor is lost its blocks are recomputed from the scan. Call
+    :meth:`PreparedData.release` when done.
     """
+    features = list(features)
     if not features:
         raise ValueError("choose at least one feature")
     if target in features:
         raise ValueError("the target cannot also be a feature")
     if len(set(features)) != len(features):
         raise ValueError("features are repeated")
-    if model_type not in MODEL_NAMES:
-        raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
-    spark = df.sparkSession
     key_cols = list(key) if key else []
-    cols = list(dict.fromkeys(key_cols + list(features) + [target]))
-    data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, list(features) + [target]))
+    cols = list(dict.fromkeys(key_cols + features + [target]))
+    data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, features + [target]))
     total_rows = data.count()
     labels = class_labels(data, target, max_classes)
-    target_type = df.schema[target].dataType
     if max_rows is not None:
         data = cap_sample(data, max_rows, seed, key_cols or None, total=total_rows)
-    split_keys = key_cols or cols
-    subset = keyed_subset(data, split_keys, "split", seed, fraction=test_size, rounding="ceil")
+    subset = keyed_subset(data, key_cols or cols, "split", seed, fraction=test_size, rounding="ceil")
     in_test = subset.predicate()
-    train = data.where(~in_test).persist(StorageLevel.MEMORY_AND_DISK)
-    test = data.where(in_test)
-    try:
-        train_rows = train.count()
-        classifier = make_classifier(model_type, len(labels), train_rows, seed, **params)
-        pipeline = build_pipeline(features, target, labels, classifier)
-        started = time.perf_counter()
-        model = pipeline.fit(train)
-        train_seconds = time.perf_counter() - started
-    finally:
-        train.unpersist()
+    train = spread(data.where(~in_test)).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = train.count()
+    return PreparedData(
+        features=features,
+        target=target,
+        target_type=df.schema[target].dataType,
+        labels=labels,
+        total_rows=total_rows,
+        train=train,
+        test=data.where(in_test),
+        train_rows=train_rows,
+        split=subset,
+    )
+
+
+def fit_and_report(
+    prepared: PreparedData,
+    model_type: str = "random_forest",
+    seed: int = 42,
+    model_path: str | None = None,
+    **params,
+) -> TrainResult:
+    """Steps 5-6 of :func:`train_and_evaluate`: fit, save, score the holdout, report."""
+    if model_type not in MODEL_NAMES:
+        raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
+    spark = prepared.train.sparkSession
+    features, target = prepared.features, prepared.target
+    classifier = make_classifier(model_type, len(prepared.labels), prepared.train_rows, seed, **params)
+    pipeline = build_pipeline(features, target, prepared.labels, classifier)
+    started = time.perf_counter()
+    model = pipeline.fit(prepared.train)
+    train_seconds = time.perf_counter() - started
     if model_path:
         model.write().overwrite().save(model_path)
-    predictions = predict(model, test, features, target_type).persist(StorageLevel.MEMORY_AND_DISK)
+    predictions = predict(model, prepared.test, features, prepared.target_type)
     scored = predictions.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if(quoted(target) == F.col("prediction")).alias("correct"),
@@ -265,7 +304,8 @@ def train_and_evaluate(
     test_rows, correct = scored["test_rows"], scored["correct"]
     importances = feature_importances(model, features)
     report = spark.createDataFrame(
-        [(MODEL_NAMES[model_type], 0.0, round(train_seconds, 3), train_rows, test_rows, total_rows, importances is not None)],
+        [(MODEL_NAMES[model_type], 0.0, round(train_seconds, 3), prepared.train_rows, test_rows,
+          prepared.total_rows, importances is not None)],
         REPORT_SCHEMA,
     ).withColumn("accuracy_pct", pct_half_up(F.lit(correct), F.lit(test_rows)))
     return TrainResult(
@@ -274,6 +314,67 @@ def train_and_evaluate(
         predictions=predictions,
         confusion=confusion_matrix(predictions, target, "prediction"),
         importance=feature_importance(spark, model, features),
-        split=subset,
-        labels=labels,
+        split=prepared.split,
+        labels=prepared.labels,
     )
+
+
+def train_and_evaluate(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    model_type: str = "random_forest",
+    test_size: float = 0.2,
+    seed: int = 42,
+    key: Sequence[str] | None = None,
+    max_rows: int | None = None,
+    model_path: str | None = None,
+    max_classes: int = 100,
+    **params,
+) -> TrainResult:
+    """Train one classifier and report on a holdout.
+
+    1. Project ``key + features + target`` and drop rows with a null or NaN in
+       any feature or the target; ``total_rows`` counts what is left.
+    2. Build the class dictionary from those rows, before any split.
+    3. With ``max_rows``, keep a keyed Bernoulli sample of about that many rows.
+    4. Split by key: ``ceil(test_size * d)`` of the ``d`` distinct keys are test.
+    5. Fit on the (persisted) training rows; ``train_seconds`` is the fit alone.
+    6. Save the model to ``model_path`` (replacing any earlier one), score the
+       test rows and report ``model_name, accuracy_pct, train_seconds,
+       train_rows, test_rows, total_rows, has_importance``.
+    """
+    if model_type not in MODEL_NAMES:
+        raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
+    prepared = prepare_training(df, features, target, test_size, seed, key, max_rows, max_classes)
+    try:
+        return fit_and_report(prepared, model_type, seed, model_path, **params)
+    finally:
+        prepared.release()
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    """Load a fitted pipeline saved by a training job."""
+    return PipelineModel.load(path)
+
+
+def fit_full(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    model_type: str,
+    seed: int = 42,
+    max_classes: int = 100,
+    **params,
+) -> PipelineModel:
+    """Fit on every complete row, without a holdout (for inspecting a model's parameters)."""
+    features = list(features)
+    data = df.select(*[quoted(c) for c in features + [target]]).where(complete_predicate(df, features + [target]))
+    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = data.count()
+        labels = class_labels(data, target, max_classes)
+        classifier = make_classifier(model_type, len(labels), n, seed, **params)
+        return build_pipeline(features, target, labels, classifier).fit(data)
+    finally:
+        data.unpersist()

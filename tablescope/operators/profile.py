@@ -55,7 +55,7 @@ def _describe_aggs(name: str, data_type: T.DataType, i: int) -> list[Column]:
             null_s.alias(f"maxs_{i}"),
         ]
     if isinstance(data_type, T.StringType):
-        as_number = F.try_cast(c, "double") if hasattr(F, "try_cast") else c.try_cast("double")
+        as_number = c.try_cast("double")
         return [
             F.count(c).alias(f"n_{i}"),
             F.avg(as_number).alias(f"mean_{i}"),
