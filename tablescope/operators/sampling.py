@@ -27,6 +27,10 @@ PREFIX_BITS = 16
 # When the prefix holding rank m has at most this many keys, they are
 # collected and ranked on the driver instead of narrowing further.
 LOCAL_RANK_LIMIT = 50_000
+# Working column names, chosen not to meet a key column's name.
+HASH_COL = "__subset_hash"
+BUCKET_COL = "__subset_bucket"
+COUNT_COL = "__subset_count"
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
@@ -109,19 +113,19 @@ class KeyedSubset:
 
 def _bucket_counts(hashed: DataFrame, keys: list[str], shift: int, width: int, prefix: int | None) -> list[tuple[int, int]]:
     """Distinct keys per hash bucket ``(h >> shift) & (2**width - 1)`` within ``prefix``."""
-    h = F.col("_h")
+    h = F.col(HASH_COL)
     scoped = hashed
     if prefix is not None:
         scoped = scoped.where(F.shiftright(h, shift + width) == F.lit(prefix))
     bucket = F.shiftright(h, shift).bitwiseAND(F.lit((1 << width) - 1))
     rows = (
-        scoped.select(bucket.alias("b"), *[quoted(k) for k in keys])
+        scoped.select(bucket.alias(BUCKET_COL), *[quoted(k) for k in keys])
         .distinct()
-        .groupBy("b")
-        .count()
+        .groupBy(BUCKET_COL)
+        .agg(F.count(F.lit(1)).alias(COUNT_COL))
         .collect()
     )
-    return sorted((r["b"], r["count"]) for r in rows)
+    return sorted((r[BUCKET_COL], r[COUNT_COL]) for r in rows)
 
 
 def keyed_subset(
@@ -140,7 +144,7 @@ def keyed_subset(
     """
     keys = list(keys)
     types = tuple(df.schema[k].dataType.simpleString() for k in keys)
-    hashed = df.select(key_hash(salt, seed, keys).alias("_h"), *[quoted(k) for k in keys])
+    hashed = df.select(key_hash(salt, seed, keys).alias(HASH_COL), *[quoted(k) for k in keys])
     width = PREFIX_BITS
     shift = HASH_BITS - width
     prefix: int | None = None
@@ -167,10 +171,10 @@ def keyed_subset(
         rank -= before
         prefix = b if prefix is None else (prefix << width) | b
         if c <= LOCAL_RANK_LIMIT or shift == 0:
-            scope = hashed.where(F.shiftright(F.col("_h"), shift) == F.lit(prefix))
-            rows = scope.distinct().orderBy("_h", *[quoted(k) for k in keys]).collect()
+            scope = hashed.where(F.shiftright(F.col(HASH_COL), shift) == F.lit(prefix))
+            rows = scope.distinct().orderBy(HASH_COL, *[quoted(k) for k in keys]).collect()
             row = rows[rank - 1]
-            return KeyedSubset(salt, seed, tuple(keys), m, total, row["_h"], tuple(row[k] for k in keys), types)
+            return KeyedSubset(salt, seed, tuple(keys), m, total, row[HASH_COL], tuple(row[k] for k in keys), types)
         width = min(PREFIX_BITS, shift)
         shift -= width
         counts = _bucket_counts(hashed, keys, shift, width, prefix)
