@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,10 +45,9 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
 
 def label_balance(df: DataFrame, target: str, out: str = "label") -> DataFrame:
     """Class counts and shares of ``target``: ``label, count, pct``; null is a class of its own."""
+    total = df.count()
     counts = df.groupBy(quoted(target).alias(out)).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    # The window runs over the K class rows of the aggregate, not over the input.
-    total = F.sum("count").over(Window.partitionBy(F.lit(0)))
-    return counts.select(out, "count", pct_half_up(F.col("count"), total).alias("pct")).orderBy(out)
+    return counts.select(out, "count", pct_half_up(F.col("count"), F.lit(total)).alias("pct"))
 
 
 def class_labels(df: DataFrame, target: str, max_classes: int = 100) -> list:

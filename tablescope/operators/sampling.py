@@ -44,14 +44,48 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None
     return df.limit(n)
 
 
-def scatter_points(df: DataFrame, x: str, y: str, max_points: int = 50_000) -> DataFrame:
+def first_rows(df: DataFrame, order_by: Sequence[str], m: int, accuracy: int = 10_000) -> DataFrame:
+    """The first ``m`` rows in ``order_by`` order (all rows if there are fewer), exactly.
+
+    An ordered limit alone sends up to ``m`` rows from every partition to one
+    task. Here an approximate quantile of the first sort column at about
+    ``m / n`` gives a bound that keeps slightly more than ``m`` rows; the bound
+    is raised until at least ``m`` rows pass, and only those rows are ordered,
+    so the final merge handles about ``m`` rows however many partitions
+    there are.
+    """
+    n = df.count()
+    if n <= m:
+        return df
+    first = quoted(order_by[0])
+    ordered = [quoted(c) for c in order_by]
+    p = min(1.0, 1.02 * m / n + 1.0 / accuracy)
+    while True:
+        bound = df.agg(F.percentile_approx(first, p, accuracy).alias("b")).first()["b"]
+        candidates = df.where(first <= F.lit(bound))
+        if p >= 1.0 or candidates.count() >= m:
+            return candidates.orderBy(*ordered).limit(m)
+        p = min(1.0, p * 1.5)
+
+
+def scatter_points(df: DataFrame, x: str, y: str, max_points: int = 50_000, seed: int = 42) -> DataFrame:
     """Up to ``max_points`` complete ``(x, y)`` pairs for a scatter chart.
 
-    All complete pairs when there are at most ``max_points``; otherwise any
-    ``max_points`` of them (copies count as separate pairs).
+    All complete pairs when there are at most ``max_points``; otherwise
+    ``max_points`` of them (copies count as separate pairs), taken from a
+    Bernoulli sample of about 1.2 ``max_points`` rows so that the final limit
+    only sees a bounded number of rows.
     """
     pairs = df.select(quoted(x).alias("x"), quoted(y).alias("y"))
-    return pairs.where(complete_predicate(pairs, ["x", "y"])).limit(max_points)
+    complete = pairs.where(complete_predicate(pairs, ["x", "y"]))
+    n = complete.count()
+    if n <= max_points:
+        return complete
+    fraction = min(1.0, 1.2 * max_points / n)
+    sampled = complete.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if sampled.count() < max_points:
+        sampled = complete
+    return sampled.limit(max_points)
 
 
 def cap_sample(

@@ -72,7 +72,7 @@ def histogram(
     col: str,
     bins: int = 50,
     max_rows: int | None = None,
-    order_by: Sequence[str | Column] | None = None,
+    order_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Counts of ``col``'s non-missing values in ``bins`` equal-width bins from min to max.
 
@@ -84,9 +84,11 @@ def histogram(
     if max_rows is not None:
         if not order_by:
             raise ValueError("max_rows needs order_by so that 'first' is repeatable")
+        from tablescope.operators.sampling import first_rows
+
         data_type = df.schema[col].dataType
-        ordered = df.where(~is_missing(quoted(col), data_type)).orderBy(*order_by).limit(max_rows)
-        values = ordered.select(quoted(col).cast("double").alias("x"))
+        present = df.where(~is_missing(quoted(col), data_type))
+        values = first_rows(present, list(order_by), max_rows).select(quoted(col).cast("double").alias("x"))
     else:
         values = _present_values(df, col)
     stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -163,18 +165,20 @@ def histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 50)
         stat_aggs += [F.min(present).alias(f"lo_{i}"), F.max(present).alias(f"hi_{i}"), F.count(present).alias(f"n_{i}")]
     stats = df.agg(*stat_aggs).first()
     ranges = [bin_range(stats[f"lo_{i}"], stats[f"hi_{i}"], stats[f"n_{i}"]) for i in range(len(names))]
-    pairs = [
-        F.struct(
-            F.lit(i).alias("c"),
+    # Bin numbers are computed in a plain projection first (shared
+    # subexpressions are evaluated once there), then paired with their column.
+    binned = df.select(
+        *[
             F.when(
                 ~is_missing(quoted(name), types[name]),
                 bin_index(quoted(name).cast("double"), ranges[i][0], ranges[i][1], bins),
-            ).alias("bin"),
-        )
-        for i, name in enumerate(names)
-    ]
+            ).alias(f"b{i}")
+            for i, name in enumerate(names)
+        ]
+    )
+    pairs = [F.struct(F.lit(i).alias("c"), F.col(f"b{i}").alias("bin")) for i in range(len(names))]
     counts = (
-        df.select(F.inline(F.array(*pairs)))
+        binned.select(F.inline(F.array(*pairs)))
         .where(F.col("bin").isNotNull())
         .groupBy("c", "bin")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablescope.operators import columns as C
 from tablescope.operators import sampling as S
@@ -64,7 +63,7 @@ def histogram_first_rows_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capped chart: bins of the first 100,000 non-missing ``distance_km`` by arrival."""
     return stats.histogram(
         tables.loans(spark, data_dir), "distance_km", BINS, max_rows=100_000,
-        order_by=[F.col("recorded_at"), F.col("loan_id")],
+        order_by=["recorded_at", "loan_id"],
     )
 
 

@@ -72,3 +72,12 @@ def test_preview_and_scatter(spark):
     points = S.scatter_points(df, "x", "y", 10)
     assert points.count() == 10 and points.where(F.col("y").isNull()).count() == 0
     assert S.scatter_points(df, "x", "y", 1000).count() == 66
+
+
+def test_first_rows_equals_full_sort(spark):
+    rows = [(i % 97, (i * 31) % 1000, i) for i in range(3000)]  # many ties on the first column
+    df = spark.createDataFrame(rows, "a long, b long, c long").repartition(6)
+    got = [tuple(r) for r in S.first_rows(df, ["a", "b", "c"], 500).collect()]
+    want = sorted(rows)[:500]
+    assert sorted(got) == want
+    assert S.first_rows(df, ["a"], 5000).count() == 3000
