@@ -111,6 +111,37 @@ def _zero_filled(grid: DataFrame, counts: DataFrame, lo: float, hi: float, bins:
     )
 
 
+def grouped_histogram(df: DataFrame, col: str, key: Column, key_name: str, bins: int = 50) -> DataFrame:
+    """Histograms of ``col`` per group, all on the column's overall range so they can be compared.
+
+    Returns ``<key_name>, bin, bin_start, bin_end, count`` with every bin of
+    every group present. One min/max pass, then one grouped count of
+    ``(group, bin)`` pairs, combined map-side so a large group does not
+    land in one task.
+    """
+    spark = df.sparkSession
+    data_type = df.schema[col].dataType
+    present = df.where(~is_missing(quoted(col), data_type)).select(key.alias(key_name), quoted(col).cast("double").alias("x"))
+    stats = present.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    lo, hi = bin_range(stats["lo"], stats["hi"], stats["n"])
+    counts = present.groupBy(F.col(key_name).alias("_group"), bin_index(F.col("x"), lo, hi, bins).alias("_bin")).agg(
+        F.count(F.lit(1)).alias("_count")
+    )
+    groups = df.select(key.alias(key_name)).distinct()
+    grid = groups.select(key_name, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    start, end = _edges(F.col("bin"), F.lit(lo), F.lit(hi), bins)
+    matched = grid.join(
+        counts, F.col(key_name).eqNullSafe(F.col("_group")) & (F.col("bin") == F.col("_bin")), "left"
+    )
+    return matched.select(
+        key_name,
+        "bin",
+        start.alias("bin_start"),
+        end.alias("bin_end"),
+        F.coalesce(F.col("_count"), F.lit(0)).cast("bigint").alias("count"),
+    )
+
+
 def approx_histogram(
     df: DataFrame,
     col: str,

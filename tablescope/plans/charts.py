@@ -141,3 +141,30 @@ ASSEMBLE_FEATURES_SQL = "SELECT loan_id, [{arr}] AS features FROM loans WHERE {c
     arr=", ".join(f"CAST({c} AS DOUBLE)" for c in tables.RULE_FEATURES),
     cond=" AND ".join(f"NOT {missing_sql(c, dict(tables.LOANS_SCHEMA)[c] == 'double')}" for c in tables.RULE_FEATURES),
 )
+
+
+def histogram_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``distance_km`` histograms per genre value as stored, on the column's overall 50-bin range."""
+    from pyspark.sql import functions as F
+
+    loans = tables.loans(spark, data_dir)
+    return stats.grouped_histogram(loans, "distance_km", F.col("genre"), "genre", BINS)
+
+
+HISTOGRAM_BY_GENRE_SQL = f"""
+WITH v AS (SELECT genre, distance_km AS x FROM loans WHERE NOT {missing_sql('distance_km', True)}),
+s AS (SELECT min(x) AS mn, max(x) AS mx, count(*) AS n FROM v),
+r AS (SELECT CASE WHEN n = 0 THEN 0.0 WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN n = 0 THEN 1.0 WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM s),
+g AS (SELECT v.genre, v.x, r.lo, (r.hi - r.lo) / {BINS} AS step,
+             LEAST(CAST(floor((v.x - r.lo) / (r.hi - r.lo) * {BINS}) AS INTEGER), {BINS - 1}) AS guess FROM v, r),
+b AS (SELECT genre, CASE WHEN x < lo + guess * step THEN guess - 1
+                  WHEN guess < {BINS - 1} AND x >= lo + (guess + 1) * step THEN guess + 1
+                  ELSE guess END AS bin FROM g),
+c AS (SELECT genre, bin, count(*) AS cnt FROM b GROUP BY genre, bin),
+grid AS (SELECT DISTINCT l.genre, CAST(i AS INTEGER) AS bin FROM loans l, range(0, {BINS}) t(i))
+SELECT grid.genre, grid.bin, r.lo + grid.bin * ((r.hi - r.lo) / {BINS}) AS bin_start,
+       CASE WHEN grid.bin = {BINS - 1} THEN r.hi ELSE r.lo + (grid.bin + 1) * ((r.hi - r.lo) / {BINS}) END AS bin_end,
+       CAST(coalesce(c.cnt, 0) AS BIGINT) AS count
+FROM grid CROSS JOIN r LEFT JOIN c ON c.genre IS NOT DISTINCT FROM grid.genre AND c.bin = grid.bin
+"""

@@ -33,12 +33,33 @@ def checked_records(lines: DataFrame) -> DataFrame:
     return U.validate(U.records(lines), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
 
 
-def write_ingest(checked: DataFrame, good_path: str, bad_path: str) -> None:
+def rejected_uploads(lines: DataFrame) -> DataFrame:
+    """``file_id, file_name, header, reason`` for each upload whose first line is not the declared header."""
+    first = lines.where(F.col("line_no") == 1).select(
+        "file_id", "file_name", F.regexp_replace("line", "\r$", "").alias("header")
+    )
+    return first.where(F.col("header") != F.lit(UPLOAD_HEADER)).withColumn(
+        "reason", F.lit("header is not the 13 declared loan columns in order")
+    )
+
+
+def _overwrite_uploads(df: DataFrame, path: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_id")
+        .parquet(path)
+    )
+
+
+def write_ingest(checked: DataFrame, good_path: str, bad_path: str, lines: DataFrame | None = None) -> None:
     """Write valid records and quarantined ones, replacing only the uploads present in ``checked``.
 
     Both tables are partitioned by ``file_id`` and written with dynamic
     partition overwrite, so a second run over the same uploads rewrites the
-    same partitions instead of adding rows.
+    same partitions instead of adding rows. With ``lines``, uploads whose
+    header is rejected are also listed, with the reason, in
+    ``<bad_path>_files``.
     """
     # One computation feeds two sinks: keep it (memory, spilling to disk)
     # rather than parse the uploads twice. Lost blocks are recomputed.
@@ -47,14 +68,11 @@ def write_ingest(checked: DataFrame, good_path: str, bad_path: str) -> None:
         good = checked.where("valid").select(*INGEST_COLUMNS)
         bad = checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
         for df, path in ((good, good_path), (bad, bad_path)):
-            (
-                df.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("file_id")
-                .parquet(path)
-            )
+            _overwrite_uploads(df, path)
     finally:
         checked.unpersist()
+    if lines is not None:
+        _overwrite_uploads(rejected_uploads(lines), f"{bad_path}_files")
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -68,7 +86,8 @@ def _read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Run the ingest of all uploads; return the written ``(loans, quarantine)`` tables."""
     good_path, bad_path = _paths(spark, data_dir)
-    write_ingest(checked_records(tables.loan_uploads(spark, data_dir)), good_path, bad_path)
+    lines = tables.loan_uploads(spark, data_dir)
+    write_ingest(checked_records(lines), good_path, bad_path, lines)
     return _read_ingested(spark, good_path, INGEST_COLUMNS), _read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
 
 
@@ -178,3 +197,20 @@ SELECT file_id, first(file_name) AS file_name,
             length(regexp_replace(text, '"[^"]*"', '', 'g')) - length(replace(regexp_replace(text, '"[^"]*"', '', 'g'), ',', '')) + 1
             END) AS INTEGER) AS column_count
 FROM l GROUP BY file_id"""
+
+
+def upload_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid upload records that occur more than once, within or across uploads, with how often.
+
+    Repeated records are kept by ingest (a reader may really borrow twice),
+    but they weigh double in training; this lists them for review. One row per
+    distinct repeated record: its 13 values, ``copies``, and the number of
+    uploads it appears in. The count is a map-side combined aggregate, so a
+    record repeated very many times does not land in one task.
+    """
+    good, _ = ingest(spark, data_dir)
+    return (
+        good.groupBy(*UPLOAD_COLUMNS)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"), F.countDistinct("file_id").cast("bigint").alias("uploads"))
+        .where(F.col("copies") > 1)
+    )

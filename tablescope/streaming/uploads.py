@@ -40,6 +40,6 @@ def ingest_stream(
     stream = file_stream(spark, source_dir, LINES_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_ingest(checked_records(batch), good_path, bad_path)
+        write_ingest(checked_records(batch), good_path, bad_path, batch)
 
     return start(stream, handle, checkpoint_dir, "append", available_now, None)

@@ -57,6 +57,8 @@ def test_ingest_stream_matches_batch(spark, scratch):
     good = {(r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/good").collect()}
     bad = {(r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/bad").collect()}
     assert good == {(1, 2), (3, 2)} and bad == {(1, 3), (2, 2)}
+    rejected = spark.read.parquet(f"{scratch}/bad_files").collect()
+    assert [(r["file_id"], r["header"]) for r in rejected] == [(2, "wrong,header")]
 
 
 def test_scoring_stream_writes_each_key_once(spark, scratch):
