@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.functions.missing import missing_count, pct_half_up, severity
+from tablescope.functions.missing import is_missing, missing_count, pct_half_up, severity
 from tablescope.functions.types import is_numeric, sql_type_name
 
 PROFILE_COLUMNS = [
@@ -38,54 +38,57 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _describe_aggs(name: str, data_type: T.DataType, i: int) -> list[Column]:
-    """count, mean, stddev, min/max for numeric and string columns; nulls otherwise."""
-    c = quoted(name)
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
-    if is_numeric(data_type, extended=True):
-        as_double = c.cast("double")
-        return [
-            F.count(c).alias(f"n_{i}"),
-            F.avg(as_double).alias(f"mean_{i}"),
-            F.stddev_samp(as_double).alias(f"sd_{i}"),
-            F.min(as_double).alias(f"minn_{i}"),
-            F.max(as_double).alias(f"maxn_{i}"),
-            null_s.alias(f"mins_{i}"),
-            null_s.alias(f"maxs_{i}"),
-        ]
-    if isinstance(data_type, T.StringType):
-        as_number = c.try_cast("double")
-        return [
-            F.count(c).alias(f"n_{i}"),
-            F.avg(as_number).alias(f"mean_{i}"),
-            F.stddev_samp(as_number).alias(f"sd_{i}"),
-            null_d.alias(f"minn_{i}"),
-            null_d.alias(f"maxn_{i}"),
-            F.min(c).alias(f"mins_{i}"),
-            F.max(c).alias(f"maxs_{i}"),
-        ]
-    return [
-        F.lit(None).cast("bigint").alias(f"n_{i}"),
-        null_d.alias(f"mean_{i}"),
-        null_d.alias(f"sd_{i}"),
-        null_d.alias(f"minn_{i}"),
-        null_d.alias(f"maxn_{i}"),
-        null_s.alias(f"mins_{i}"),
-        null_s.alias(f"maxs_{i}"),
-    ]
-
-
-def _wide_profile(df: DataFrame, with_stats: bool) -> DataFrame:
-    """One row: the row count and, per column i, its missing count (and statistics)."""
+def _wide_profile(df: DataFrame) -> DataFrame:
+    """One row: the row count and, per column i, its missing count ``miss_i``."""
     aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
     for i, f in enumerate(df.schema.fields):
         aggs.append(missing_count(quoted(f.name), f.dataType).alias(f"miss_{i}"))
-        if with_stats:
-            aggs.extend(_describe_aggs(f.name, f.dataType, i))
     return df.agg(*aggs)
 
 
+def _entry(i: int, name: str, data_type: T.DataType) -> Column:
+    """One column's contribution to the profile, for one row."""
+    c = quoted(name)
+    null_d = F.lit(None).cast("double")
+    numeric = is_numeric(data_type, extended=True)
+    text = isinstance(data_type, T.StringType)
+    number = c.cast("double") if numeric else c.try_cast("double") if text else null_d
+    return F.struct(
+        F.lit(i).alias("i"),
+        is_missing(c, data_type).alias("missing"),
+        (c.isNotNull() if numeric or text else F.lit(None).cast("boolean")).alias("present"),
+        number.alias("number"),
+        (c.cast("double") if numeric else null_d).alias("num"),
+    )
+
+
+def _string_extremes(df: DataFrame) -> DataFrame:
+    """``i, min_str, max_str`` of the string columns: one global aggregate over those columns only.
+
+    Kept apart from the grouped profile because string minima and maxima
+    need variable-width buffers, which would turn the grouped hash
+    aggregate into a sort of every entry.
+    """
+    spark = df.sparkSession
+    text = [(i, f.name) for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.StringType)]
+    if not text:
+        return spark.createDataFrame([], "i int, min_str string, max_str string")
+    wide = df.agg(
+        *[F.min(quoted(n)).alias(f"lo_{i}") for i, n in text],
+        *[F.max(quoted(n)).alias(f"hi_{i}") for i, n in text],
+    )
+    return wide.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.col(f"lo_{i}").alias("min_str"), F.col(f"hi_{i}").alias("max_str"))
+                    for i, _ in text
+                ]
+            )
+        )
+    )
+
+
 def profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Profile every column in one scan.
 
@@ -94,41 +97,58 @@ def profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     max_str``. Missing is null, or NaN for float and double. ``count`` counts
     non-null values (NaN included); a NaN makes mean, stddev and ``max_num``
     NaN while ``min_num`` skips it. String columns get mean and stddev over
-    values that read as numbers and code-point ``min_str``/``max_str``.
+    values that read as numbers and code-point ``min_str``/``max_str``;
+    other types get nulls.
+
+    Each row is unpivoted into one small entry per column and the entries are
+    aggregated by column number: one scan for every missing count and
+    numeric statistic, a fixed handful of hash aggregates however wide the
+    table, combined map-side. String minima and maxima come from a second,
+    narrower aggregate over the string columns alone.
     """
     fields = df.schema.fields
-    wide = _wide_profile(df, with_stats=True)
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(sql_type_name(f.dataType)).alias("data_type"),
-            F.lit(f.nullable).alias("nullable"),
-            F.col(f"miss_{i}").alias("missing_count"),
-            F.col(f"n_{i}").cast("bigint").alias("count"),
-            F.col(f"mean_{i}").alias("mean"),
-            F.col(f"sd_{i}").alias("stddev"),
-            F.col(f"minn_{i}").alias("min_num"),
-            F.col(f"maxn_{i}").alias("max_num"),
-            F.col(f"mins_{i}").alias("min_str"),
-            F.col(f"maxs_{i}").alias("max_str"),
-        )
-        for i, f in enumerate(fields)
-    ]
-    long = wide.select("rows", F.inline(F.array(*structs)))
-    pct = pct_half_up("missing_count", "rows")
-    return long.select(
-        "position", "column_name", "data_type", "nullable", "missing_count",
+    spark = df.sparkSession
+    meta = spark.createDataFrame(
+        [
+            (i, f.name, sql_type_name(f.dataType), f.nullable, is_numeric(f.dataType, True) or isinstance(f.dataType, T.StringType))
+            for i, f in enumerate(fields)
+        ],
+        "i int, column_name string, data_type string, nullable boolean, describable boolean",
+    )
+    if not fields:
+        return meta.select(*[F.lit(None).alias(c) for c in PROFILE_COLUMNS]).limit(0)
+    entries = df.select(F.inline(F.array(*[_entry(i, f.name, f.dataType) for i, f in enumerate(fields)])))
+    per_column = entries.groupBy("i").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("missing").cast("bigint").alias("missing_count"),
+        F.count_if("present").cast("bigint").alias("count"),
+        F.avg("number").alias("mean"),
+        F.stddev_samp("number").alias("stddev"),
+        F.min("num").alias("min_num"),
+        F.max("num").alias("max_num"),
+    )
+    # The schema side has one row per column, so it is broadcast.
+    joined = meta.join(F.broadcast(per_column), "i", "left").join(F.broadcast(_string_extremes(df)), "i", "left")
+    rows = F.coalesce(F.col("rows"), F.lit(0))
+    missing = F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint")
+    pct = pct_half_up(missing, rows)
+    return joined.select(
+        (F.col("i") + 1).cast("int").alias("position"),
+        "column_name",
+        "data_type",
+        "nullable",
+        missing.alias("missing_count"),
         pct.alias("missing_pct"),
         severity(pct, threshold).alias("severity"),
-        "count", "mean", "stddev", "min_num", "max_num", "min_str", "max_str",
+        F.when(F.col("describable"), F.coalesce(F.col("count"), F.lit(0))).cast("bigint").alias("count"),
+        "mean", "stddev", "min_num", "max_num", "min_str", "max_str",
     )
 
 
 def missing_profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Per column: position, name, type, missing count, rounded percent and grade, in one scan."""
     fields = df.schema.fields
-    wide = _wide_profile(df, with_stats=False)
+    wide = _wide_profile(df)
     structs = [
         F.struct(
             F.lit(i + 1).alias("position"),
@@ -149,7 +169,7 @@ def missing_profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
 def table_overview(df: DataFrame) -> DataFrame:
     """Row count, column count, and columns whose missing *count* is above 0 (one scan)."""
     fields = df.schema.fields
-    wide = _wide_profile(df, with_stats=False)
+    wide = _wide_profile(df)
     with_gaps = sum(
         (F.when(F.col(f"miss_{i}") > 0, 1).otherwise(0) for i in range(len(fields))),
         F.lit(0),

@@ -37,24 +37,53 @@ def bin_range(lo: float | None, hi: float | None, n: int) -> tuple[float, float]
 
 
 def bin_index(x: Column, lo: float, hi: float, bins: int) -> Column:
-    """Bin number of ``x`` for equal-width bins on ``[lo, hi]``.
+    """Bin number of ``x`` for equal-width bins on ``[lo, hi]``, as one expression.
 
     Bin i is ``[lo + i*step, lo + (i+1)*step)``, the last one closed at ``hi``.
     The first guess from the scaled value is corrected by comparing with the
-    edges themselves, so a value on an edge lands where the edges say.
+    edges themselves, so a value on an edge lands where the edges say. For
+    many columns at once use :func:`with_bins`, which generates far less code.
     """
+    return _corrected(x, _guess(x, lo, hi, bins), lo, hi, bins)
+
+
+def _guess(x: Column, lo: float, hi: float, bins: int) -> Column:
+    return F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+
+
+def _corrected(x: Column, guess: Column, lo: float, hi: float, bins: int) -> Column:
     step = (hi - lo) / bins
-    guess = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * F.lit(bins)), F.lit(bins - 1)).cast("int")
     left = F.lit(lo) + guess.cast("double") * F.lit(step)
     right = F.lit(lo) + (guess + 1).cast("double") * F.lit(step)
-    fixed = (
-        F.when(x < left, guess - 1)
-        .when((guess < bins - 1) & (x >= right), guess + 1)
-        .otherwise(guess)
-    )
+    fixed = F.when(x < left, guess - 1).when((guess < bins - 1) & (x >= right), guess + 1).otherwise(guess)
     return F.greatest(F.least(fixed, F.lit(bins - 1)), F.lit(0))
 
 
+def with_bins(
+    df: DataFrame,
+    specs: Sequence[tuple[str, float, float, str]],
+    bins: int,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Add bin numbers for ``(value_col, lo, hi, out_col)`` specs; values are doubles, null stays null.
+
+    The first guess of every column is its own projection and the edge
+    correction a second one, so the generated code holds each guess once.
+    """
+    guessed = df.select(
+        *keep,
+        *[F.col(v) for v, _, _, _ in specs],
+        *[_guess(F.col(v), lo, hi, bins).alias(f"_guess_{i}") for i, (v, lo, hi, _) in enumerate(specs)],
+    )
+    return guessed.select(
+        *keep,
+        *[
+            F.when(F.col(v).isNotNull(), _corrected(F.col(v), F.col(f"_guess_{i}"), lo, hi, bins)).alias(out)
+            for i, (v, lo, hi, out) in enumerate(specs)
+        ],
+    )
+
+
 def _edges(bin_col: Column, lo: Column, hi: Column, bins: int) -> tuple[Column, Column]:
     step = (hi - lo) / F.lit(float(bins))
     start = lo + bin_col.cast("double") * step
@@ -93,7 +122,7 @@ def histogram(
         values = _present_values(df, col)
     stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi = bin_range(stats["lo"], stats["hi"], stats["n"])
-    counts = values.groupBy(bin_index(F.col("x"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = with_bins(values, [("x", lo, hi, "bin")], bins).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     return _zero_filled(spark.range(bins).select(F.col("id").cast("int").alias("bin")), counts, lo, hi, bins)
 
 
@@ -124,9 +153,8 @@ def grouped_histogram(df: DataFrame, col: str, key: Column, key_name: str, bins:
     present = df.where(~is_missing(quoted(col), data_type)).select(key.alias(key_name), quoted(col).cast("double").alias("x"))
     stats = present.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     lo, hi = bin_range(stats["lo"], stats["hi"], stats["n"])
-    counts = present.groupBy(F.col(key_name).alias("_group"), bin_index(F.col("x"), lo, hi, bins).alias("_bin")).agg(
-        F.count(F.lit(1)).alias("_count")
-    )
+    binned = with_bins(present, [("x", lo, hi, "_bin")], bins, keep=[key_name])
+    counts = binned.groupBy(F.col(key_name).alias("_group"), "_bin").agg(F.count(F.lit(1)).alias("_count"))
     groups = df.select(key.alias(key_name)).distinct()
     grid = groups.select(key_name, F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     start, end = _edges(F.col("bin"), F.lit(lo), F.lit(hi), bins)
@@ -173,8 +201,8 @@ def approx_histogram(
             present = present.where(uniform("histogram-sample", seed, key) < F.lit(fraction))
         else:
             present = present.sample(withReplacement=False, fraction=fraction, seed=seed)
-    x = quoted(col).cast("double")
-    counts = present.groupBy(bin_index(x, lo, hi, bins).alias("bin")).agg(
+    values = present.select(quoted(col).cast("double").alias("x"))
+    counts = with_bins(values, [("x", lo, hi, "bin")], bins).groupBy("bin").agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("bigint").alias("count")
     )
     return _zero_filled(spark.range(bins).select(F.col("id").cast("int").alias("bin")), counts, lo, hi, bins)
@@ -198,15 +226,15 @@ def histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 50)
     ranges = [bin_range(stats[f"lo_{i}"], stats[f"hi_{i}"], stats[f"n_{i}"]) for i in range(len(names))]
     # Bin numbers are computed in a plain projection first (shared
     # subexpressions are evaluated once there), then paired with their column.
-    binned = df.select(
+    values = df.select(
         *[
-            F.when(
-                ~is_missing(quoted(name), types[name]),
-                bin_index(quoted(name).cast("double"), ranges[i][0], ranges[i][1], bins),
-            ).alias(f"b{i}")
+            F.when(~is_missing(quoted(name), types[name]), quoted(name).cast("double")).alias(f"x{i}")
             for i, name in enumerate(names)
         ]
     )
+    binned = with_bins(
+        values, [(f"x{i}", ranges[i][0], ranges[i][1], f"b{i}") for i in range(len(names))], bins
+    )
     pairs = [F.struct(F.lit(i).alias("c"), F.col(f"b{i}").alias("bin")) for i in range(len(names))]
     counts = (
         binned.select(F.inline(F.array(*pairs)))
