@@ -52,27 +52,29 @@ def _overwrite_uploads(df: DataFrame, path: str) -> None:
     )
 
 
-def write_ingest(checked: DataFrame, good_path: str, bad_path: str, lines: DataFrame | None = None) -> None:
-    """Write valid records and quarantined ones, replacing only the uploads present in ``checked``.
-
-    Both tables are partitioned by ``file_id`` and written with dynamic
-    partition overwrite, so a second run over the same uploads rewrites the
-    same partitions instead of adding rows. With ``lines``, uploads whose
-    header is rejected are also listed, with the reason, in
-    ``<bad_path>_files``.
+def write_ingest(lines: DataFrame, good_path: str, bad_path: str) -> None:
+    """Validate the uploads in ``lines`` and write three tables, replacing only those uploads.
+
+    * ``good_path``: valid records, typed (``INGEST_COLUMNS``);
+    * ``bad_path``: quarantined records with raw text and reason;
+    * ``<bad_path>_files``: uploads whose header is rejected, and why.
+
+    All are partitioned by ``file_id`` and written with dynamic partition
+    overwrite, so a second run over the same uploads rewrites the same
+    partitions instead of adding rows. The line states (one shuffle of the
+    lines) and the checked records are persisted, memory first and spilling
+    to disk, for the duration of the writes; lost blocks are recomputed.
     """
-    # One computation feeds two sinks: keep it (memory, spilling to disk)
-    # rather than parse the uploads twice. Lost blocks are recomputed.
+    states = U.line_states(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = U.validate(U.records_from_states(states), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = checked.where("valid").select(*INGEST_COLUMNS)
-        bad = checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS)
-        for df, path in ((good, good_path), (bad, bad_path)):
-            _overwrite_uploads(df, path)
+        _overwrite_uploads(checked.where("valid").select(*INGEST_COLUMNS), good_path)
+        _overwrite_uploads(checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), bad_path)
     finally:
         checked.unpersist()
-    if lines is not None:
-        _overwrite_uploads(rejected_uploads(lines), f"{bad_path}_files")
+        states.unpersist()
+    _overwrite_uploads(rejected_uploads(lines), f"{bad_path}_files")
 
 
 def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -86,8 +88,7 @@ def _read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Run the ingest of all uploads; return the written ``(loans, quarantine)`` tables."""
     good_path, bad_path = _paths(spark, data_dir)
-    lines = tables.loan_uploads(spark, data_dir)
-    write_ingest(checked_records(lines), good_path, bad_path, lines)
+    write_ingest(tables.loan_uploads(spark, data_dir), good_path, bad_path)
     return _read_ingested(spark, good_path, INGEST_COLUMNS), _read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
 
 
@@ -102,28 +103,32 @@ def quarantined_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload: header accepted, records, kept, quarantined, and kept columns with gaps."""
+    """Per upload: header accepted, records, kept, quarantined, and kept columns with gaps.
+
+    A report over the ingest run: ingest is run (it is idempotent), then the
+    written tables are counted per upload. Uploads with no records still get
+    a row, from their first line.
+    """
+    good, bad = ingest(spark, data_dir)
     lines = tables.loan_uploads(spark, data_dir)
-    checked = checked_records(lines)
-    gaps = [F.count_if(F.col("valid") & F.col(c).isNull()) for c in UPLOAD_COLUMNS]
-    per_file = checked.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if("valid").alias("valid_records"),
-        *[g.alias(f"gap{i}") for i, g in enumerate(gaps)],
+    kept = good.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("valid_records"),
+        *[F.count_if(F.col(c).isNull()).alias(f"gap{i}") for i, c in enumerate(UPLOAD_COLUMNS)],
     )
-    files = lines.groupBy("file_id").agg(
-        F.first("file_name").alias("file_name"),
-        F.max(F.when(F.col("line_no") == 1, F.regexp_replace("line", "\r$", "") == F.lit(UPLOAD_HEADER))).alias("header_ok"),
+    held = bad.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined_records"))
+    files = lines.where(F.col("line_no") == 1).select(
+        "file_id", "file_name", (F.regexp_replace("line", "\r$", "") == F.lit(UPLOAD_HEADER)).alias("header_ok")
     )
     with_gaps = sum((F.when(F.col(f"gap{i}") > 0, 1).otherwise(0) for i in range(len(UPLOAD_COLUMNS))), F.lit(0))
-    joined = files.join(per_file, "file_id", "left")
-    return joined.select(
+    valid = F.coalesce(F.col("valid_records"), F.lit(0))
+    quarantined = F.coalesce(F.col("quarantined_records"), F.lit(0))
+    return files.join(kept, "file_id", "left").join(held, "file_id", "left").select(
         "file_id",
         "file_name",
         F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
-        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce(F.col("valid_records"), F.lit(0)).cast("bigint").alias("valid_records"),
-        (F.coalesce(F.col("records"), F.lit(0)) - F.coalesce(F.col("valid_records"), F.lit(0))).cast("bigint").alias("quarantined_records"),
+        (valid + quarantined).cast("bigint").alias("records"),
+        valid.cast("bigint").alias("valid_records"),
+        quarantined.cast("bigint").alias("quarantined_records"),
         F.coalesce(with_gaps, F.lit(0)).cast("int").alias("columns_with_missing"),
     )
 

@@ -41,18 +41,27 @@ def _quotes(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).cast("long")
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of one record: split on commas outside quotes, trimmed, unquoted, empty as null."""
-    raw = F.split(text, FIELD_SPLIT, -1)
+def raw_fields(text: Column) -> Column:
+    """Fields of one record, split on commas outside quotes, untouched.
+
+    Records without a quote, nearly all of them, take a plain comma split;
+    only the others pay for the quote-aware pattern.
+    """
+    return F.when(F.instr(text, '"') > 0, F.split(text, FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
 
-    def clean(x: Column) -> Column:
-        t = F.trim(x)
-        is_quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-        inner = F.substring(t, F.lit(2), F.length(t) - F.lit(2))
-        value = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(t)
-        return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
-    return F.transform(raw, clean)
+def clean_field(x: Column) -> Column:
+    """Trim spaces, undo quoting (outer quotes, doubled quotes inside), empty as null."""
+    t = F.trim(x)
+    is_quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
+    inner = F.substring(t, F.lit(2), F.length(t) - F.lit(2))
+    value = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(t)
+    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+
+
+def split_fields(text: Column) -> Column:
+    """Fields of one record as an array: split on commas outside quotes, trimmed, unquoted, empty as null."""
+    return F.transform(raw_fields(text), clean_field)
 
 
 def header_fields(text: Column) -> Column:
@@ -60,12 +69,14 @@ def header_fields(text: Column) -> Column:
     return F.split(text, FIELD_SPLIT, -1)
 
 
-def line_parities(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Every line with its quote state and the first line of the record it belongs to.
+def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Each line with its quote count and its running quote parity within its chunk.
 
-    Adds ``text`` (no trailing CR), ``q`` (quote count), ``start_line`` (first
-    line of its record), ``single`` (a record of one line) and per-file
-    ``header_text`` (line 1's text).
+    One shuffle and sort of the lines by ``(file_id, chunk, line_no)``. Adds
+    ``text`` (no trailing CR), ``q`` (quote count), ``chunk``, ``p_local``
+    (parity of the quotes before the line within its chunk) and ``run0`` /
+    ``run1`` (the last line so far in the chunk whose local parity is 0 / 1).
+    Persist the result when it feeds more than one step.
     """
     base = lines.select(
         "file_id", "file_name", "line_no",
@@ -77,10 +88,19 @@ def line_parities(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = base.withColumn("p_local", F.pmod(F.coalesce(F.sum("q").over(before), F.lit(0)), F.lit(2)))
-    local = local.withColumn("run0", F.max(F.when(F.col("p_local") == 0, F.col("line_no"))).over(upto)).withColumn(
+    return local.withColumn("run0", F.max(F.when(F.col("p_local") == 0, F.col("line_no"))).over(upto)).withColumn(
         "run1", F.max(F.when(F.col("p_local") == 1, F.col("line_no"))).over(upto)
     )
-    chunks = local.groupBy("file_id", "chunk").agg(
+
+
+def line_parities(states: DataFrame) -> DataFrame:
+    """From :func:`line_states`: every line with the first line of the record it belongs to.
+
+    Adds ``start_line``, ``single`` (a record of one line) and per-file
+    ``header_text`` (line 1's text). The chunk summary is one small row per
+    chunk, combined per file in order of chunks.
+    """
+    chunks = states.groupBy("file_id", "chunk").agg(
         F.pmod(F.sum("q"), F.lit(2)).alias("parity"),
         F.max(F.when(F.col("p_local") == 0, F.col("line_no"))).alias("last0"),
         F.max(F.when(F.col("p_local") == 1, F.col("line_no"))).alias("last1"),
@@ -95,7 +115,7 @@ def line_parities(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
         F.max("last_start").over(earlier).alias("carry"),
         F.max("header_here").over(Window.partitionBy("file_id")).alias("header_text"),
     )
-    joined = local.join(chunks, ["file_id", "chunk"])
+    joined = states.join(chunks, ["file_id", "chunk"])
     parity = F.pmod(F.col("entry") + F.col("p_local"), F.lit(2))
     within = F.when(F.col("entry") == 0, F.col("run0")).otherwise(F.col("run1"))
     return joined.select(
@@ -105,14 +125,9 @@ def line_parities(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     )
 
 
-def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """CSV records of each file: ``file_id, file_name, line_no, record, header_text``.
-
-    ``line_no`` is the record's first line; a multi-line record's lines are
-    joined by a line feed. Line 1's record (the header) is included; blank
-    records are dropped.
-    """
-    marked = line_parities(lines, chunk_lines)
+def records_from_states(states: DataFrame) -> DataFrame:
+    """CSV records from :func:`line_states`; see :func:`records`."""
+    marked = line_parities(states)
     single = marked.where("single").select(
         "file_id", "file_name", F.col("start_line").alias("line_no"), F.col("text").alias("record"), "header_text"
     )
@@ -133,16 +148,29 @@ def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     return single.unionByName(multi).where(F.trim(F.col("record")) != "")
 
 
-def _field_ok(v: Column, kind: Column) -> Column:
+def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """CSV records of each file: ``file_id, file_name, line_no, record, header_text``.
+
+    ``line_no`` is the record's first line; a multi-line record's lines are
+    joined by a line feed. Line 1's record (the header) is included; blank
+    records are dropped. This lazy form recomputes the line states for each
+    use; jobs that write persist :func:`line_states` and call
+    :func:`records_from_states`.
+    """
+    return records_from_states(line_states(lines, chunk_lines))
+
+
+def _field_ok(v: Column, kind: str) -> Column:
     """Does text ``v`` parse as the declared kind (``bigint``, ``int``, ``double``, ``flag``, ``string``)?"""
-    return (
-        v.isNull()
-        | ((kind == "bigint") & v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull())
-        | ((kind == "int") & v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull())
-        | ((kind == "double") & v.rlike(DECIMAL_PATTERN))
-        | ((kind == "flag") & v.isin("0", "1"))
-        | (kind == "string")
-    )
+    if kind in ("bigint", "int"):
+        check = v.rlike(INTEGER_PATTERN) & v.try_cast(kind).isNotNull()
+    elif kind == "double":
+        check = v.rlike(DECIMAL_PATTERN)
+    elif kind == "flag":
+        check = v.isin("0", "1")
+    else:
+        check = F.lit(True)
+    return v.isNull() | check
 
 
 def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) -> DataFrame:
@@ -155,38 +183,37 @@ def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) ->
     bigint and int, decimal or exponent notation for double, 0 or 1 for an
     int column named ``is_*``, any text for string.
 
-    The per-field checks run as one pass over the field array (``zip_with``
-    against the declared kinds), so the split is not repeated per column.
+    Fields are split once per record and every check is a plain column
+    expression, so the whole step runs as generated code.
     """
     width = len(schema)
     kinds = [("flag" if name.startswith("is_") and t in ("int", "bigint") else t) for name, t in schema]
-    names = F.array(*[F.lit(n) for n, _ in schema])
-    data = recs.where(F.col("line_no") > 1).withColumn(
-        "header_ok", F.coalesce(F.col("header_text") == F.lit(header), F.lit(False))
+    split = recs.where(F.col("line_no") > 1).select(
+        "file_id", "file_name", "line_no", "record",
+        F.coalesce(F.col("header_text") == F.lit(header), F.lit(False)).alias("header_ok"),
+        raw_fields(F.col("record")).alias("_raw"),
     )
-    data = data.withColumn("fields", split_fields(F.col("record")))
-    checks = F.zip_with(F.col("fields"), F.array(*[F.lit(k) for k in kinds]), _field_ok)
-    data = data.select(
-        "*",
-        F.size("fields").alias("n_fields"),
-        F.array_position(checks, False).cast("int").alias("first_bad"),
+    fields = split.select(
+        "file_id", "file_name", "line_no", "record", "header_ok",
+        F.size("_raw").alias("_n"),
+        *[clean_field(F.get(F.col("_raw"), F.lit(i))).alias(f"_f{i}") for i in range(width)],
     )
+    bad_value: Column = F.lit(None).cast("string")
+    for i in reversed(range(width)):
+        name = schema[i][0]
+        v = F.col(f"_f{i}")
+        bad_value = F.when(~_field_ok(v, kinds[i]), F.concat(F.lit(f"bad value for {name}: '"), v, F.lit("'"))).otherwise(
+            bad_value
+        )
     reason = (
         F.when(~F.col("header_ok"), F.lit("file rejected: header is not the declared loan columns"))
-        .when(F.col("n_fields") != width, F.concat(F.lit(f"expected {width} fields, found "), F.col("n_fields").cast("string")))
-        .when(
-            F.col("first_bad") > 0,
-            F.concat(
-                F.lit("bad value for "), F.element_at(names, F.col("first_bad")), F.lit(": '"),
-                F.element_at(F.col("fields"), F.col("first_bad")), F.lit("'"),
-            ),
-        )
+        .when(F.col("_n") != width, F.concat(F.lit(f"expected {width} fields, found "), F.col("_n").cast("string")))
+        .otherwise(bad_value)
     )
     typed = [
-        F.when(F.col("n_fields") == width, F.get(F.col("fields"), F.lit(i)).try_cast(t if t != "string" else "string")).alias(name)
-        for i, (name, t) in enumerate(schema)
+        F.when(F.col("_n") == width, F.col(f"_f{i}").try_cast(t)).alias(name) for i, (name, t) in enumerate(schema)
     ]
-    return data.select(
+    return fields.select(
         "file_id", "file_name", "line_no", "record", "header_ok", *typed, reason.alias("reason")
     ).withColumn("valid", F.col("reason").isNull())
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.plans.uploads import checked_records, write_ingest
+from tablescope.plans.uploads import write_ingest
 from tablescope.streaming.common import file_stream, start
 
 LINES_SCHEMA = T.StructType(
@@ -40,6 +40,6 @@ def ingest_stream(
     stream = file_stream(spark, source_dir, LINES_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_ingest(checked_records(batch), good_path, bad_path, batch)
+        write_ingest(batch, good_path, bad_path)
 
     return start(stream, handle, checkpoint_dir, "append", available_now, None)
