@@ -378,3 +378,49 @@ def fit_full(
         return build_pipeline(features, target, labels, classifier).fit(data)
     finally:
         data.unpersist()
+
+
+def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str, seed: int, max_classes: int, **params) -> PipelineModel:
+    features = list(features)
+    data = spread(train.where(complete_predicate(train, features + [target]))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = class_labels(data, target, max_classes)
+        classifier = make_classifier(model_type, len(labels), data.count(), seed, **params)
+        return build_pipeline(features, target, labels, classifier).fit(data)
+    finally:
+        data.unpersist()
+
+
+def fit_random_forest(
+    train: DataFrame, features: Sequence[str], target: str, num_trees: int = 100, max_depth: int = 8,
+    seed: int = 42, max_classes: int = 100,
+) -> PipelineModel:
+    """A random forest pipeline (binary or multiclass) fitted on the complete rows of ``train``."""
+    return _fit(train, features, target, "random_forest", seed, max_classes, num_trees=num_trees, max_depth=max_depth)
+
+
+def fit_logistic_regression(
+    train: DataFrame, features: Sequence[str], target: str, max_iter: int = 1000, c: float = 1.0,
+    max_classes: int = 100,
+) -> PipelineModel:
+    """L2 logistic regression with strength ``1 / c`` on unscaled features (binomial or multinomial)."""
+    return _fit(train, features, target, "logistic_regression", 42, max_classes, max_iter=max_iter, c=c)
+
+
+def fit_gradient_boosting(
+    train: DataFrame, features: Sequence[str], target: str, num_rounds: int = 100, max_depth: int = 3,
+    seed: int = 42, max_classes: int = 100,
+) -> PipelineModel:
+    """Gradient-boosted trees, step 0.1; one binary model per class for 3 or more classes."""
+    return _fit(train, features, target, "gradient_boosting", seed, max_classes, num_rounds=num_rounds, max_depth=max_depth)
+
+
+def encode_labels(df: DataFrame, target: str, max_classes: int = 100, out: str = "label_index") -> DataFrame:
+    """Add ``out``: the class index 0..K-1 of ``target`` in its sorted order (null for null targets)."""
+    labels = class_labels(df, target, max_classes)
+    texts = [_label_text(v) for v in labels]
+    indexer = StringIndexerModel.from_labels(texts, inputCol=target, outputCol=out, handleInvalid="keep")
+    indexed = indexer.transform(df)
+    return indexed.withColumn(
+        out, F.when(quoted(target).isNotNull(), F.col(out).cast("int"))
+    )

@@ -221,3 +221,8 @@ def grouped_missing_profile(
         "missing_count",
         pct_half_up("missing_count", "rows").alias("missing_pct"),
     )
+
+
+def missing_severity(df: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """``column_name, missing_count, missing_pct, severity``: each column graded by its rounded percent."""
+    return missing_profile(df, threshold).select("column_name", "missing_count", "missing_pct", "severity")

@@ -68,24 +68,36 @@ def first_rows(df: DataFrame, order_by: Sequence[str], m: int, accuracy: int = 1
         p = min(1.0, p * 1.5)
 
 
-def scatter_points(df: DataFrame, x: str, y: str, max_points: int = 50_000, seed: int = 42) -> DataFrame:
+def scatter_points(
+    df: DataFrame,
+    x: str,
+    y: str,
+    max_points: int = 50_000,
+    seed: int = 42,
+    key: Sequence[str] | None = None,
+) -> DataFrame:
     """Up to ``max_points`` complete ``(x, y)`` pairs for a scatter chart.
 
     All complete pairs when there are at most ``max_points``; otherwise
     ``max_points`` of them (copies count as separate pairs), taken from a
     Bernoulli sample of about 1.2 ``max_points`` rows so that the final limit
-    only sees a bounded number of rows.
+    only sees a bounded number of rows. With ``key`` the sample is a function
+    of the key and the seed.
     """
-    pairs = df.select(quoted(x).alias("x"), quoted(y).alias("y"))
+    keys = list(key) if key else []
+    pairs = df.select(quoted(x).alias("x"), quoted(y).alias("y"), *[quoted(k) for k in keys])
     complete = pairs.where(complete_predicate(pairs, ["x", "y"]))
     n = complete.count()
     if n <= max_points:
-        return complete
+        return complete.select("x", "y")
     fraction = min(1.0, 1.2 * max_points / n)
-    sampled = complete.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if keys:
+        sampled = complete.where(uniform("scatter-sample", seed, keys) < F.lit(fraction))
+    else:
+        sampled = complete.sample(withReplacement=False, fraction=fraction, seed=seed)
     if sampled.count() < max_points:
         sampled = complete
-    return sampled.limit(max_points)
+    return sampled.select("x", "y").limit(max_points)
 
 
 def cap_sample(
@@ -206,7 +218,11 @@ def keyed_subset(
         prefix = b if prefix is None else (prefix << width) | b
         if c <= LOCAL_RANK_LIMIT or shift == 0:
             scope = hashed.where(F.shiftright(F.col(HASH_COL), shift) == F.lit(prefix))
-            rows = scope.distinct().orderBy(HASH_COL, *[quoted(k) for k in keys]).collect()
+            # At most LOCAL_RANK_LIMIT distinct keys: ranked here, not sorted by a job.
+            rows = sorted(
+                scope.distinct().collect(),
+                key=lambda r: (r[HASH_COL], *[(r[k] is not None, r[k]) for k in keys]),
+            )
             row = rows[rank - 1]
             return KeyedSubset(salt, seed, tuple(keys), m, total, row[HASH_COL], tuple(row[k] for k in keys), types)
         width = min(PREFIX_BITS, shift)

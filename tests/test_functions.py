@@ -1,6 +1,5 @@
 import hashlib
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.missing import pct_half_up, severity

@@ -86,3 +86,15 @@ def test_guards(spark, rule_table):
         ML.train_and_evaluate(rule_table, ["a"], "y", "svm")
     with pytest.raises(ValueError):
         ML.train_and_evaluate(rule_table, [], "y")
+
+
+def test_named_fits_and_encode_labels(spark, rule_table):
+    forest = ML.fit_random_forest(rule_table, ["a", "b"], "y", num_trees=5)
+    logistic = ML.fit_logistic_regression(rule_table, ["a", "b"], "y")
+    boosted = ML.fit_gradient_boosting(rule_table, ["a", "b"], "y", num_rounds=3)
+    for model in (forest, logistic, boosted):
+        scored = ML.predict(model, rule_table.drop("y"), ["a", "b"], T.IntegerType())
+        assert set(r["prediction"] for r in scored.select("prediction").distinct().collect()) <= {0, 1, None}
+    nums = spark.createDataFrame([(10,), (2,), (None,), (1,)], "y int")
+    got = [(r["y"], r["label_index"]) for r in ML.encode_labels(nums, "y").collect()]
+    assert sorted(got, key=str) == sorted([(10, 2), (2, 1), (None, None), (1, 0)], key=str)

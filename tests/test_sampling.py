@@ -1,7 +1,6 @@
 import hashlib
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tablescope.operators import sampling as S

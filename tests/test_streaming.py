@@ -23,7 +23,9 @@ def test_profiles_survive_restart(spark, scratch):
         [(4, 2.0, None)],
     ]
     _land(spark, batches[0], src)
-    run = lambda: profiles.missing_profile_stream(spark, src, SCHEMA, f"{scratch}/miss", f"{scratch}/ck1", 1)
+    def run():
+        return profiles.missing_profile_stream(spark, src, SCHEMA, f"{scratch}/miss", f"{scratch}/ck1", 1)
+
     run_to_end(run())
     for b in batches[1:]:
         _land(spark, b, src)
@@ -50,7 +52,9 @@ def test_ingest_stream_matches_batch(spark, scratch):
     schema = "file_id long, file_name string, line_no long, line string"
     for fid in (1, 2):
         spark.createDataFrame([(fid, f"u{fid}", i + 1, l) for i, l in enumerate(files[fid])], schema).coalesce(1).write.mode("append").parquet(src)
-    run = lambda: stream_uploads.ingest_stream(spark, src, f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck")
+    def run():
+        return stream_uploads.ingest_stream(spark, src, f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck")
+
     run_to_end(run())
     spark.createDataFrame([(3, "u3", i + 1, l) for i, l in enumerate(files[3])], schema).coalesce(1).write.mode("append").parquet(src)
     run_to_end(run())
@@ -67,9 +71,11 @@ def test_scoring_stream_writes_each_key_once(spark, scratch):
     model = ML.fit_full(train, ["v"], "y", "logistic_regression")
     src = f"{scratch}/pending"
     _land(spark, rows[:100] + rows[:10], src)
-    run = lambda: scoring.scoring_stream(
-        spark, src, SCHEMA, model, ["v"], T.IntegerType(), "k", "p", f"{scratch}/scores", f"{scratch}/ck", 1
-    )
+    def run():
+        return scoring.scoring_stream(
+            spark, src, SCHEMA, model, ["v"], T.IntegerType(), "k", "p", f"{scratch}/scores", f"{scratch}/ck", 1
+        )
+
     run_to_end(run())
     _land(spark, rows[100:] + rows[95:105] + [(999, None, 1)], src)
     run_to_end(run())
