@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.missing import pct_half_up
 from tablescope.operators.columns import complete_predicate
-from tablescope.operators.metrics import class_labels, confusion_matrix
+from tablescope.operators.metrics import class_labels
 from tablescope.operators.profile import quoted
 from tablescope.operators.sampling import KeyedSubset, cap_sample, keyed_subset
 
@@ -102,7 +102,10 @@ def make_classifier(model_type: str, num_classes: int, train_rows: int, seed: in
             stepSize=params.get("step_size", 0.1),
             lossType="logistic",
             seed=seed,
-            cacheNodeIds=True,
+            # Node-id caching pays off for deep trees (the forest) but doubles
+            # the cost of depth-3 rounds; checkpoints every 10 rounds keep the
+            # lineage of the running predictions short.
+            cacheNodeIds=False,
             checkpointInterval=10,
             featuresCol=FEATURES,
             labelCol=LABEL_INDEX,
@@ -297,11 +300,27 @@ def fit_and_report(
     if model_path:
         model.write().overwrite().save(model_path)
     predictions = predict(model, prepared.test, features, prepared.target_type)
-    scored = predictions.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(quoted(target) == F.col("prediction")).alias("correct"),
-    ).first()
-    test_rows, correct = scored["test_rows"], scored["correct"]
+    # One pass over the holdout: counts per (true, predicted) pair, at most
+    # K x K rows, give the test size, the accuracy and the confusion matrix.
+    cells = {
+        (r["t"], r["p"]): r["n"]
+        for r in predictions.groupBy(quoted(target).alias("t"), F.col("prediction").alias("p"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    test_rows = sum(cells.values())
+    correct = sum(n for (t, p), n in cells.items() if t == p)
+    classes = sorted({t for t, _ in cells} | {p for _, p in cells if p is not None})
+    confusion = spark.createDataFrame(
+        [(t, p, cells.get((t, p), 0)) for t in classes for p in classes],
+        T.StructType(
+            [
+                T.StructField("true_label", prepared.target_type),
+                T.StructField("predicted_label", prepared.target_type),
+                T.StructField("count", T.LongType()),
+            ]
+        ),
+    )
     importances = feature_importances(model, features)
     report = spark.createDataFrame(
         [(MODEL_NAMES[model_type], 0.0, round(train_seconds, 3), prepared.train_rows, test_rows,
@@ -312,7 +331,7 @@ def fit_and_report(
         report=report,
         model=model,
         predictions=predictions,
-        confusion=confusion_matrix(predictions, target, "prediction"),
+        confusion=confusion,
         importance=feature_importance(spark, model, features),
         split=prepared.split,
         labels=prepared.labels,
