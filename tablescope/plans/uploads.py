@@ -62,14 +62,17 @@ def write_ingest(lines: DataFrame, good_path: str, bad_path: str) -> None:
     All are partitioned by ``file_id`` and written with dynamic partition
     overwrite, so a second run over the same uploads rewrites the same
     partitions instead of adding rows. The line states (one shuffle of the
-    lines) and the checked records are persisted, memory first and spilling
-    to disk, for the duration of the writes; lost blocks are recomputed.
+    lines) are persisted until the checked records are built, and those until
+    both writes are done, memory first and spilling to disk; lost blocks are
+    recomputed from the lines.
     """
     states = U.line_states(lines).persist(StorageLevel.MEMORY_AND_DISK)
     checked = U.validate(U.records_from_states(states), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _overwrite_uploads(checked.where("valid").select(*INGEST_COLUMNS), good_path)
+        # The checked records are cached now; the line states are no longer needed.
+        states.unpersist()
         _overwrite_uploads(checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), bad_path)
     finally:
         checked.unpersist()

@@ -184,7 +184,8 @@ def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) ->
     int column named ``is_*``, any text for string.
 
     Fields are split once per record and every check is a plain column
-    expression, so the whole step runs as generated code.
+    expression, so the whole step runs as generated code, and filtering the
+    result on ``valid`` does not repeat the split.
     """
     width = len(schema)
     kinds = [("flag" if name.startswith("is_") and t in ("int", "bigint") else t) for name, t in schema]
@@ -193,11 +194,14 @@ def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) ->
         F.coalesce(F.col("header_text") == F.lit(header), F.lit(False)).alias("header_ok"),
         raw_fields(F.col("record")).alias("_raw"),
     )
-    fields = split.select(
-        "file_id", "file_name", "line_no", "record", "header_ok",
+    # The fields are unpacked by a one-element ``inline``: a filter on the
+    # checks below (such as "valid only") stops at this generator instead of
+    # being pushed into the split, which would copy the split into every check.
+    unpacked = F.struct(
         F.size("_raw").alias("_n"),
         *[clean_field(F.get(F.col("_raw"), F.lit(i))).alias(f"_f{i}") for i in range(width)],
     )
+    fields = split.select("file_id", "file_name", "line_no", "record", "header_ok", F.inline(F.array(unpacked)))
     bad_value: Column = F.lit(None).cast("string")
     for i in reversed(range(width)):
         name = schema[i][0]
