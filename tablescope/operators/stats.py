@@ -1,9 +1,9 @@
 """Histograms and correlation matrices, computed on the whole table.
 
 Both are aggregates: a histogram is a min/max pass followed by a grouped
-count of bin numbers, and a correlation matrix is one pass of stable
-covariance aggregates. Only their small results (bin edges, one row of
-moments) pass through the driver.
+count of bin numbers, and a correlation matrix is a pass that finds
+constant columns followed by MLlib's two-pass centered Gram matrix. Only
+their small results (bin edges, the k x k matrix) pass through the driver.
 """
 
 from __future__ import annotations
