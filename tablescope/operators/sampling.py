@@ -230,6 +230,80 @@ def keyed_subset(
         counts = _bucket_counts(hashed, keys, shift, width, prefix)
 
 
+def _target_size(fraction: float, total: int, rounding: str) -> int:
+    raw = Fraction(str(fraction)) * total
+    m = math.ceil(raw) if rounding == "ceil" else math.floor(raw)
+    return max(0, min(m, total))
+
+
+def keyed_subsets(
+    df: DataFrame,
+    keys: Sequence[str],
+    requests: Sequence[tuple[str, float, str]],
+    seed: int,
+) -> list[KeyedSubset]:
+    """Several independent exact subsets of the same keys, one per ``(salt, fraction, rounding)``.
+
+    Same choices as calling :func:`keyed_subset` once per salt, but the
+    prefix counts of every salt come from one job and the deciding keys of
+    every salt from a second one.
+    """
+    keys = list(keys)
+    types = tuple(df.schema[k].dataType.simpleString() for k in keys)
+    width = PREFIX_BITS
+    shift = HASH_BITS - width
+    hashed = df.select(*[quoted(k) for k in keys]).distinct().select(
+        *[quoted(k) for k in keys],
+        *[key_hash(salt, seed, keys).alias(f"{HASH_COL}{j}") for j, (salt, _, _) in enumerate(requests)],
+    )
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(j).alias("s"), F.shiftright(F.col(f"{HASH_COL}{j}"), shift).alias("b"))
+                for j in range(len(requests))
+            ]
+        )
+    )
+    rows = hashed.select(pairs.alias("p")).select("p.s", "p.b").groupBy("s", "b").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts: dict[int, list[tuple[int, int]]] = {j: [] for j in range(len(requests))}
+    for r in rows:
+        counts[r["s"]].append((r["b"], r["n"]))
+    results: dict[int, KeyedSubset] = {}
+    pending: dict[int, tuple[int, int, int]] = {}
+    for j, (salt, fraction, rounding) in enumerate(requests):
+        buckets = sorted(counts[j])
+        total = sum(c for _, c in buckets)
+        m = _target_size(fraction, total, rounding)
+        if m == 0 or m == total:
+            results[j] = KeyedSubset(salt, seed, tuple(keys), m, total, 0 if m else None, tuple() if m else None, types)
+            continue
+        before = 0
+        for b, c in buckets:
+            if before + c >= m:
+                break
+            before += c
+        if c > LOCAL_RANK_LIMIT:
+            results[j] = keyed_subset(df, keys, salt, seed, m=m)
+        else:
+            pending[j] = (b, m - before, total)
+    if pending:
+        scope = F.lit(False)
+        for j, (b, _, _) in pending.items():
+            scope = scope | (F.shiftright(F.col(f"{HASH_COL}{j}"), shift) == F.lit(b))
+        found = hashed.where(scope).collect()
+        for j, (b, rank, total) in pending.items():
+            salt, fraction, rounding = requests[j]
+            h = f"{HASH_COL}{j}"
+            ranked = sorted(
+                (r for r in found if r[h] >> shift == b),
+                key=lambda r: (r[h], *[(r[k] is not None, r[k]) for k in keys]),
+            )
+            row = ranked[rank - 1]
+            m = _target_size(fraction, total, rounding)
+            results[j] = KeyedSubset(salt, seed, tuple(keys), m, total, row[h], tuple(row[k] for k in keys), types)
+    return [results[j] for j in range(len(requests))]
+
+
 def train_test_split(
     df: DataFrame,
     test_size: float = 0.2,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.random import uniform
 from tablescope.operators.profile import quoted
-from tablescope.operators.sampling import keyed_subset
+from tablescope.operators.sampling import keyed_subset, keyed_subsets
 
 # The overdue rule of the lending demo table: (column, test, threshold, weight).
 # A late history, a long way home, a young reader and a short loan each add risk.
@@ -86,12 +86,25 @@ def overdue_fines(
     return df.withColumn(days_col, days).withColumn(fine_col, F.col(days_col) * F.lit(float(rate)))
 
 
-def inject_nulls(df: DataFrame, fractions: Mapping[str, float], key: Sequence[str], seed: int = 42) -> DataFrame:
-    """Blank exactly ``floor(f * d)`` distinct keys' values in each column, independently per column."""
+def inject_nulls(
+    df: DataFrame,
+    fractions: Mapping[str, float],
+    key: Sequence[str],
+    seed: int = 42,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Blank exactly ``floor(f * d)`` distinct keys' values in each column, independently per column.
+
+    ``key_source`` is the table whose distinct keys are counted (``df`` by
+    default); pass the raw table when ``df`` is a deduplicated view of it, so
+    the key search scans the key column instead of the deduplication.
+    """
+    columns = list(fractions)
+    source = key_source if key_source is not None else df
+    subsets = keyed_subsets(source, key, [(f"nulls:{c}", fractions[c], "floor") for c in columns], seed)
     out = df
-    for column, fraction in fractions.items():
-        chosen = keyed_subset(df, key, f"nulls:{column}", seed, fraction=fraction, rounding="floor").predicate()
-        out = out.withColumn(column, F.when(~chosen, quoted(column)))
+    for column, subset in zip(columns, subsets):
+        out = out.withColumn(column, F.when(~subset.predicate(), quoted(column)))
     return out
 
 

@@ -224,3 +224,16 @@ def score_pending_loans(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(path)
     )
     return spark.read.parquet(path)
+
+
+def logistic_multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multinomial L2 logistic regression (C = 1, unscaled) on the three loan periods.
+
+    The linear counterpart of the three-class boosting job: same target,
+    features, complete rows and seed-42 20 % split; one report row.
+    """
+    result = ML.train_and_evaluate(
+        tables.loans(spark, data_dir), MULTICLASS_FEATURES, MULTICLASS_TARGET, "logistic_regression",
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=model_path(spark, data_dir, "period_logistic"),
+    )
+    return result.report.select(*REPORT_COLUMNS)

@@ -80,3 +80,16 @@ def test_first_rows_equals_full_sort(spark):
     want = sorted(rows)[:500]
     assert sorted(got) == want
     assert S.first_rows(df, ["a"], 5000).count() == 3000
+
+
+def test_keyed_subsets_equal_single_searches(spark, monkeypatch):
+    keys = list(range(3000)) + list(range(200))
+    df = spark.createDataFrame([(k,) for k in keys], "k long")
+    requests = [("nulls:a", 0.02, "floor"), ("nulls:b", 0.03, "floor"), ("split", 0.2, "ceil"), ("none", 0.0, "floor")]
+    many = S.keyed_subsets(df, ["k"], requests, 42)
+    for (salt, fraction, rounding), got in zip(requests, many):
+        one = S.keyed_subset(df, ["k"], salt, 42, fraction=fraction, rounding=rounding)
+        assert (got.m, got.total, got.cut_hash, got.cut_key) == (one.m, one.total, one.cut_hash, one.cut_key)
+    monkeypatch.setattr(S, "LOCAL_RANK_LIMIT", 1)
+    narrowed = S.keyed_subsets(df, ["k"], requests[:2], 42)
+    assert [(x.cut_hash, x.cut_key) for x in narrowed] == [(x.cut_hash, x.cut_key) for x in many[:2]]
