@@ -79,3 +79,27 @@ def test_infer_types(spark):
     )
     got = {r["pos"]: r["data_type"] for r in U.infer_types(values).collect()}
     assert got == {0: "int", 1: "bigint", 2: "double", 3: "boolean", 4: "string", 5: "decimal(21,0)"}
+
+
+def test_inferred_types_match_spark_csv_inference(spark, scratch):
+    from tablescope.sources.uploads import FIELD_SPLIT, infer_types
+    from pyspark.sql import functions as F
+
+    # Uploads made up for the test: integers, long integers, decimals, flags, text and gaps.
+    files = {
+        1: ["id,big,x,flag,name,empty", "1,3000000000,1.5,true,a,", "2,4,2,false,b,", "3,,1e3,true,,"],
+        2: ["a,a,,b", "1,x,2,3.5", "2,y,,4"],
+    }
+    rows = [(fid, i + 1, line) for fid, lines in files.items() for i, line in enumerate(lines)]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, text string")
+    values = lines.where("line_no > 1").select(
+        "file_id", F.posexplode(F.split("text", FIELD_SPLIT, -1)).alias("pos", "v")
+    ).where(F.col("v") != "")
+    got = {(r["file_id"], r["pos"]): r["data_type"] for r in infer_types(values).collect()}
+    for fid, content in files.items():
+        path = f"{scratch}/{fid}.csv"
+        with open(path, "w") as f:
+            f.write("".join(line + "\n" for line in content))
+        inferred = spark.read.csv(path, header=True, inferSchema=True).schema.fields
+        for pos, field in enumerate(inferred):
+            assert got.get((fid, pos), "string") == field.dataType.simpleString(), (fid, pos)
