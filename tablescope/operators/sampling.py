@@ -54,15 +54,20 @@ def first_rows(df: DataFrame, order_by: Sequence[str], m: int, accuracy: int = 1
     so the final merge handles about ``m`` rows however many partitions
     there are.
     """
-    n = df.count()
-    if n <= m:
-        return df
     first = quoted(order_by[0])
     ordered = [quoted(c) for c in order_by]
-    p = min(1.0, 1.02 * m / n + 1.0 / accuracy)
+    sizes = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(first.isNull()).alias("nulls")).first()
+    n, nulls = sizes["n"], sizes["nulls"]
+    if n <= m:
+        return df
+    # Ascending order puts null sort keys first, so they are always candidates.
+    if nulls >= m:
+        return df.where(first.isNull()).orderBy(*ordered).limit(m)
+    present = n - nulls
+    p = min(1.0, 1.02 * (m - nulls) / present + 1.0 / accuracy)
     while True:
         bound = df.agg(F.percentile_approx(first, p, accuracy).alias("b")).first()["b"]
-        candidates = df.where(first <= F.lit(bound))
+        candidates = df.where(first.isNull() | (first <= F.lit(bound)))
         if p >= 1.0 or candidates.count() >= m:
             return candidates.orderBy(*ordered).limit(m)
         p = min(1.0, p * 1.5)

@@ -93,3 +93,15 @@ def test_keyed_subsets_equal_single_searches(spark, monkeypatch):
     monkeypatch.setattr(S, "LOCAL_RANK_LIMIT", 1)
     narrowed = S.keyed_subsets(df, ["k"], requests[:2], 42)
     assert [(x.cut_hash, x.cut_key) for x in narrowed] == [(x.cut_hash, x.cut_key) for x in many[:2]]
+
+
+def test_first_rows_keeps_null_keys_first(spark):
+    rows = [(None if i % 10 == 0 else i % 50, i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(4)
+
+    def order(r):
+        return (r[0] is not None, r[0] if r[0] is not None else 0, r[1])
+
+    for m in (60, 150):
+        got = sorted((tuple(r) for r in S.first_rows(df, ["a", "b"], m).collect()), key=order)
+        assert got == sorted(rows, key=order)[:m]
