@@ -39,6 +39,7 @@ from tablescope.operators.columns import complete_predicate
 from tablescope.operators.metrics import class_labels
 from tablescope.operators.profile import quoted
 from tablescope.operators.sampling import KeyedSubset, cap_sample, keyed_subset
+from tablescope.sources.models import save_model
 
 MODEL_NAMES = {
     "random_forest": "random forest",
@@ -285,6 +286,7 @@ def fit_and_report(
     model_type: str = "random_forest",
     seed: int = 42,
     model_path: str | None = None,
+    replace_model: bool = False,
     **params,
 ) -> TrainResult:
     """Steps 5-6 of :func:`train_and_evaluate`: fit, save, score the holdout, report."""
@@ -298,7 +300,7 @@ def fit_and_report(
     model = pipeline.fit(prepared.train)
     train_seconds = time.perf_counter() - started
     if model_path:
-        model.write().overwrite().save(model_path)
+        save_model(model, model_path, replace=replace_model)
     predictions = predict(model, prepared.test, features, prepared.target_type)
     # One pass over the holdout: counts per (true, predicted) pair, at most
     # K x K rows, give the test size, the accuracy and the confusion matrix.
@@ -349,6 +351,7 @@ def train_and_evaluate(
     max_rows: int | None = None,
     model_path: str | None = None,
     max_classes: int = 100,
+    replace_model: bool = False,
     **params,
 ) -> TrainResult:
     """Train one classifier and report on a holdout.
@@ -359,15 +362,16 @@ def train_and_evaluate(
     3. With ``max_rows``, keep a keyed Bernoulli sample of about that many rows.
     4. Split by key: ``ceil(test_size * d)`` of the ``d`` distinct keys are test.
     5. Fit on the (persisted) training rows; ``train_seconds`` is the fit alone.
-    6. Save the model to ``model_path`` (replacing any earlier one), score the
-       test rows and report ``model_name, accuracy_pct, train_seconds,
-       train_rows, test_rows, total_rows, has_importance``.
+    6. Save the model to ``model_path`` (an existing model there is replaced
+       only with ``replace_model=True``), score the test rows and report
+       ``model_name, accuracy_pct, train_seconds, train_rows, test_rows,
+       total_rows, has_importance``.
     """
     if model_type not in MODEL_NAMES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
     prepared = prepare_training(df, features, target, test_size, seed, key, max_rows, max_classes)
     try:
-        return fit_and_report(prepared, model_type, seed, model_path, **params)
+        return fit_and_report(prepared, model_type, seed, model_path, replace_model, **params)
     finally:
         prepared.release()
 

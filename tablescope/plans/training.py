@@ -41,7 +41,7 @@ def overdue_forest(spark: SparkSession, data_dir: str, **params) -> TrainResult:
     path = model_path(spark, data_dir, "overdue_forest")
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, **params,
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True, **params,
     )
     _write_side_outputs(result, path)
     return result
@@ -56,7 +56,7 @@ def _overdue_model(spark: SparkSession, data_dir: str, model_type: str, name: st
     path = model_path(spark, data_dir, name)
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, model_type,
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path,
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True,
     )
     _write_side_outputs(result, path)
     return result
@@ -106,7 +106,7 @@ def multiclass_boosting(spark: SparkSession, data_dir: str) -> TrainResult:
     path = model_path(spark, data_dir, "period_boosting")
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), MULTICLASS_FEATURES, MULTICLASS_TARGET, "gradient_boosting",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path,
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True,
     )
     _write_side_outputs(result, path)
     return result
@@ -131,7 +131,7 @@ def train_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default forest on ``genre`` as stored (many classes); predictions come back as genre text."""
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, "genre", "random_forest",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=model_path(spark, data_dir, "genre_forest"),
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=model_path(spark, data_dir, "genre_forest"), replace_model=True,
     )
     return result.report.select(*REPORT_COLUMNS)
 
@@ -141,7 +141,7 @@ def train_with_sample_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest",
         0.2, tables.SEED, key=tables.LOAN_KEY, max_rows=200_000,
-        model_path=model_path(spark, data_dir, "overdue_forest_capped"),
+        model_path=model_path(spark, data_dir, "overdue_forest_capped"), replace_model=True,
     )
     return result.report.select(*REPORT_COLUMNS)
 
@@ -234,6 +234,6 @@ def logistic_multiclass_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     result = ML.train_and_evaluate(
         tables.loans(spark, data_dir), MULTICLASS_FEATURES, MULTICLASS_TARGET, "logistic_regression",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=model_path(spark, data_dir, "period_logistic"),
+        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=model_path(spark, data_dir, "period_logistic"), replace_model=True,
     )
     return result.report.select(*REPORT_COLUMNS)

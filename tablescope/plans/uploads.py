@@ -61,7 +61,8 @@ def write_ingest(lines: DataFrame, good_path: str, bad_path: str) -> None:
 
     All are partitioned by ``file_id`` and written with dynamic partition
     overwrite, so a second run over the same uploads rewrites the same
-    partitions instead of adding rows. The line states (one shuffle of the
+    partitions instead of adding rows; the three folders belong to the ingest
+    and hold nothing else. The line states (one shuffle of the
     lines) are persisted until the checked records are built, and those until
     both writes are done, memory first and spilling to disk; lost blocks are
     recomputed from the lines.
@@ -192,7 +193,7 @@ def upload_and_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     good, _ = ingest(spark, data_dir)
     result = ML.train_and_evaluate(
         good, tables.OVERDUE_FEATURES, tables.TARGET, "random_forest", 0.2, tables.SEED,
-        key=["file_id", "line_no"], model_path=model_path(spark, data_dir, "upload_forest"),
+        key=["file_id", "line_no"], model_path=model_path(spark, data_dir, "upload_forest"), replace_model=True,
     )
     return result.report.select(*REPORT_COLUMNS)
 

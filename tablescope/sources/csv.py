@@ -50,14 +50,15 @@ def read_csv(
 def write_csv(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     max_records_per_file: int = 1_000_000,
     **options: str,
 ) -> None:
     """Write ``df`` as CSV files with a header row, one or more per partition.
 
-    ``mode='overwrite'`` replaces earlier output at ``path``. Files hold at
-    most ``max_records_per_file`` records so a multi-line read stays parallel.
+    By default an existing ``path`` is an error; pass ``mode='overwrite'`` to
+    replace earlier output there. Files hold at most ``max_records_per_file``
+    records so a multi-line read stays parallel.
     """
     writer = (
         df.write.mode(mode)

@@ -3,9 +3,12 @@
 from pyspark.ml import PipelineModel
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Store a fitted pipeline at ``path``, replacing whatever model was there."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, replace: bool = False) -> None:
+    """Store a fitted pipeline at ``path``; with ``replace=True`` a model already there is replaced."""
+    writer = model.write()
+    if replace:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:

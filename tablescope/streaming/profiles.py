@@ -3,7 +3,8 @@
 The state is one small aggregate (a row count and a missing count per
 column, or a count per class), updated by every micro-batch and kept in the
 checkpoint; no watermark is used, so a record that arrives late counts like
-any other. Each batch overwrites the result table with the current totals.
+any other. Each batch overwrites the result table with the current totals,
+so ``out_path`` must be a folder given to the stream for its result alone.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ A repeated record of a loan is dropped by streaming deduplication on
 ``loan_id``; its state lives in the checkpoint (use the RocksDB state store
 provider for large loan populations). The saved model is loaded once, before
 the stream starts. Each micro-batch's predictions go to their own batch
-partition with overwrite, so a replayed batch rewrites the same rows.
+partition with overwrite, so a replayed batch rewrites the same rows;
+``out_path`` must be a folder given to the stream for its scores alone.
 """
 
 from __future__ import annotations

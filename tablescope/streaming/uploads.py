@@ -5,7 +5,8 @@ Each upload lands in the source folder as one Parquet file of its lines
 an upload is never split between batches. Each batch is validated exactly as
 the batch job does and written with per-upload partition overwrite: if a
 batch is replayed after a failure it rewrites the same uploads' partitions,
-so nothing is lost or written twice.
+so nothing is lost or written twice. The output folders belong to the
+ingest: partitions of the uploads it sees are rewritten.
 """
 
 from __future__ import annotations

@@ -1,6 +1,8 @@
 import datetime
 import math
 
+import pytest
+
 from tablescope.sources.csv import read_csv, read_csv_round_trip, write_csv
 
 
@@ -14,7 +16,9 @@ def test_round_trip_keeps_values(spark, scratch):
     df = spark.createDataFrame(rows, "id long, s string, x double, t timestamp_ntz")
     path = f"{scratch}/out"
     write_csv(df, path)
-    write_csv(df, path)  # a second write replaces the first
+    with pytest.raises(Exception):
+        write_csv(df, path)  # an existing path is not replaced unless asked
+    write_csv(df, path, mode="overwrite")
     back = {r["id"]: r for r in read_csv_round_trip(spark, path, df.schema).collect()}
     assert len(back) == 4
     assert back[1]["s"] == " spaced " and math.isnan(back[1]["x"]) and back[1]["t"] == rows[0][3]

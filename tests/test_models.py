@@ -27,6 +27,10 @@ def test_train_and_evaluate_and_reload(spark, rule_table, model_type, scratch):
     path = f"{scratch}/model"
     params = {"num_trees": 10} if model_type == "random_forest" else {"num_rounds": 10} if model_type == "gradient_boosting" else {}
     result = ML.train_and_evaluate(rule_table, ["a", "b", "c"], "y", model_type, 0.2, 42, key=["k"], model_path=path, **params)
+    again = ML.train_and_evaluate(
+        rule_table, ["a", "b", "c"], "y", model_type, 0.2, 42, key=["k"], model_path=path, replace_model=True, **params
+    )
+    assert again.report.first()["accuracy_pct"] == result.report.first()["accuracy_pct"]
     r = result.report.first()
     assert r["total_rows"] == 3050 and r["train_rows"] + r["test_rows"] == 3050
     assert result.predictions.select("k").distinct().count() == 600
