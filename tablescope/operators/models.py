@@ -260,11 +260,15 @@ def prepare_training(
     key_cols = list(key) if key else []
     cols = list(dict.fromkeys(key_cols + features + [target]))
     data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, features + [target]))
-    total_rows = data.count()
     labels = class_labels(data, target, max_classes)
+    total_rows = None
     if max_rows is not None:
+        total_rows = data.count()
         data = cap_sample(data, max_rows, seed, key_cols or None, total=total_rows)
     subset = keyed_subset(data, key_cols or cols, "split", seed, fraction=test_size, rounding="ceil")
+    if total_rows is None:
+        # Without a cap, the split's key count already counted every complete row.
+        total_rows = subset.rows
     in_test = subset.predicate()
     train = spread(data.where(~in_test)).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = train.count()

@@ -143,6 +143,7 @@ class KeyedSubset:
     cut_hash: int | None
     cut_key: tuple | None
     key_types: tuple[str, ...] = ()
+    rows: int | None = None
 
     def predicate(self) -> Column:
         """True for rows whose key is in the subset; rows sharing a key agree."""
@@ -162,21 +163,23 @@ class KeyedSubset:
         return (h < F.lit(self.cut_hash)) | ((h == F.lit(self.cut_hash)) & at_or_below)
 
 
-def _bucket_counts(hashed: DataFrame, keys: list[str], shift: int, width: int, prefix: int | None) -> list[tuple[int, int]]:
-    """Distinct keys per hash bucket ``(h >> shift) & (2**width - 1)`` within ``prefix``."""
+def _bucket_counts(
+    hashed: DataFrame, keys: list[str], shift: int, width: int, prefix: int | None
+) -> tuple[list[tuple[int, int]], int]:
+    """Distinct keys per hash bucket ``(h >> shift) & (2**width - 1)`` within ``prefix``, and the rows counted."""
     h = F.col(HASH_COL)
     scoped = hashed
     if prefix is not None:
         scoped = scoped.where(F.shiftright(h, shift + width) == F.lit(prefix))
     bucket = F.shiftright(h, shift).bitwiseAND(F.lit((1 << width) - 1))
     rows = (
-        scoped.select(bucket.alias(BUCKET_COL), *[quoted(k) for k in keys])
-        .distinct()
+        scoped.groupBy(bucket.alias(BUCKET_COL), *[quoted(k) for k in keys])
+        .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy(BUCKET_COL)
-        .agg(F.count(F.lit(1)).alias(COUNT_COL))
+        .agg(F.count(F.lit(1)).alias(COUNT_COL), F.sum("_copies").alias("_rows"))
         .collect()
     )
-    return sorted((r[BUCKET_COL], r[COUNT_COL]) for r in rows)
+    return sorted((r[BUCKET_COL], r[COUNT_COL]) for r in rows), sum(r["_rows"] for r in rows)
 
 
 def keyed_subset(
@@ -191,7 +194,8 @@ def keyed_subset(
     """Choose exactly ``m`` distinct keys (or ``floor``/``ceil`` of ``fraction * d``) at random.
 
     The choice depends only on the keys, the salt and the seed: not on row
-    order, partitioning or how often a key repeats.
+    order, partitioning or how often a key repeats. The result also carries
+    the number of rows counted (``rows``, copies included).
     """
     keys = list(keys)
     types = tuple(df.schema[k].dataType.simpleString() for k in keys)
@@ -199,7 +203,7 @@ def keyed_subset(
     width = PREFIX_BITS
     shift = HASH_BITS - width
     prefix: int | None = None
-    counts = _bucket_counts(hashed, keys, shift, width, prefix)
+    counts, row_total = _bucket_counts(hashed, keys, shift, width, prefix)
     total = sum(c for _, c in counts)
     if m is None:
         if fraction is None:
@@ -208,7 +212,7 @@ def keyed_subset(
         m = math.ceil(raw) if rounding == "ceil" else math.floor(raw)
     m = max(0, min(m, total))
     if m == 0 or m == total:
-        return KeyedSubset(salt, seed, tuple(keys), m, total, 0 if m else None, tuple() if m else None, types)
+        return KeyedSubset(salt, seed, tuple(keys), m, total, 0 if m else None, tuple() if m else None, types, row_total)
     rank = m
     while True:
         before = 0
@@ -229,10 +233,12 @@ def keyed_subset(
                 key=lambda r: (r[HASH_COL], *[(r[k] is not None, r[k]) for k in keys]),
             )
             row = rows[rank - 1]
-            return KeyedSubset(salt, seed, tuple(keys), m, total, row[HASH_COL], tuple(row[k] for k in keys), types)
+            return KeyedSubset(
+                salt, seed, tuple(keys), m, total, row[HASH_COL], tuple(row[k] for k in keys), types, row_total
+            )
         width = min(PREFIX_BITS, shift)
         shift -= width
-        counts = _bucket_counts(hashed, keys, shift, width, prefix)
+        counts, _ = _bucket_counts(hashed, keys, shift, width, prefix)
 
 
 def _target_size(fraction: float, total: int, rounding: str) -> int:
