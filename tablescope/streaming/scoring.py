@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,9 +33,28 @@ def scoring_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    event_time: str | None = None,
+    copies_within: str | None = None,
 ) -> StreamingQuery:
-    """Append ``key, out_col`` for each new distinct key; ``out_col`` is null where a feature is missing."""
-    stream = file_stream(spark, source_dir, schema, max_files_per_trigger).select(key, *features).dropDuplicates([key])
+    """Append ``key, out_col`` for each new distinct key; ``out_col`` is null where a feature is missing.
+
+    By default every key seen is remembered, so a copy arriving at any later
+    time is dropped. Where copies are known to arrive within a bounded delay
+    of each other, pass ``event_time`` and ``copies_within`` (for example
+    ``"7 days"``): keys are then forgotten once the watermark passes them,
+    which bounds the state.
+    """
+    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
+    if event_time and copies_within:
+        # Watermarks need a zoned timestamp; only the delays between rows matter here.
+        stream = (
+            stream.select(key, F.col(event_time).cast("timestamp").alias("_event_time"), *features)
+            .withWatermark("_event_time", copies_within)
+            .dropDuplicatesWithinWatermark([key])
+            .drop("_event_time")
+        )
+    else:
+        stream = stream.select(key, *features).dropDuplicates([key])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = predict(model, batch, features, label_type, out_col).select(key, out_col)

@@ -82,3 +82,23 @@ def test_scoring_stream_writes_each_key_once(spark, scratch):
     out = scoring.read_scores(spark, f"{scratch}/scores", "k", "p")
     assert out.count() == 201 and out.select("k").distinct().count() == 201
     assert out.where(F.col("k") == 999).first()["p"] is None
+
+
+def test_scoring_stream_with_bounded_dedup_state(spark, scratch):
+    schema = T.StructType(SCHEMA.fields + [T.StructField("t", T.TimestampNTZType())])
+    import datetime
+
+    day = datetime.datetime(2024, 1, 1)
+    rows = [(i, float(i % 5), i % 2, day + datetime.timedelta(hours=i)) for i in range(100)]
+    train = spark.createDataFrame([r[:3] for r in rows], SCHEMA)
+    model = ML.fit_full(train, ["v"], "y", "logistic_regression")
+    src = f"{scratch}/pending"
+    spark.createDataFrame(rows[:60] + rows[50:55], schema).coalesce(1).write.mode("append").parquet(src)
+    spark.createDataFrame(rows[60:] + rows[58:62], schema).coalesce(1).write.mode("append").parquet(src)
+    query = scoring.scoring_stream(
+        spark, src, schema, model, ["v"], T.IntegerType(), "k", "p", f"{scratch}/scores", f"{scratch}/ck", 1,
+        event_time="t", copies_within="2 days",
+    )
+    run_to_end(query)
+    out = scoring.read_scores(spark, f"{scratch}/scores", "k", "p")
+    assert out.count() == 100 and out.select("k").distinct().count() == 100
