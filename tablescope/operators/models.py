@@ -38,7 +38,7 @@ from tablescope.functions.missing import pct_half_up
 from tablescope.operators.columns import complete_predicate
 from tablescope.operators.metrics import class_labels
 from tablescope.operators.profile import quoted
-from tablescope.operators.sampling import KeyedSubset, cap_sample, keyed_subset
+from tablescope.operators.sampling import KeyedSubset, cap_sample, keyed_subset, keyed_subsets
 from tablescope.sources.models import save_model
 
 MODEL_NAMES = {
@@ -285,6 +285,46 @@ def prepare_training(
     )
 
 
+def prepare_holdouts(
+    df: DataFrame,
+    features: Sequence[str],
+    target: str,
+    test_sizes: Sequence[float],
+    seed: int = 42,
+    key: Sequence[str] | None = None,
+    max_classes: int = 100,
+):
+    """One :class:`PreparedData` per test size, sharing the complete rows, the classes and the split search.
+
+    Each size gets its own ``ceil(size * d)`` split, exactly as
+    :func:`prepare_training` would make it; the splits are found together
+    (one counting pass and one pass for the deciding keys). Yields the
+    prepared data one size at a time, persisting each training set only
+    while it is in use: call :meth:`PreparedData.release` before the next.
+    """
+    features = list(features)
+    key_cols = list(key) if key else []
+    cols = list(dict.fromkeys(key_cols + features + [target]))
+    data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, features + [target]))
+    labels = class_labels(data, target, max_classes)
+    subsets = keyed_subsets(data, key_cols or cols, [("split", size, "ceil") for size in test_sizes], seed)
+    total_rows = data.count()
+    for subset in subsets:
+        in_test = subset.predicate()
+        train = spread(data.where(~in_test)).persist(StorageLevel.MEMORY_AND_DISK)
+        yield PreparedData(
+            features=features,
+            target=target,
+            target_type=df.schema[target].dataType,
+            labels=labels,
+            total_rows=total_rows,
+            train=train,
+            test=data.where(in_test),
+            train_rows=train.count(),
+            split=subset,
+        )
+
+
 def fit_and_report(
     prepared: PreparedData,
     model_type: str = "random_forest",

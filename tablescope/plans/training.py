@@ -89,14 +89,21 @@ def compare_three_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def test_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forest accuracy for each holdout size offered: 10 %, 20 % and 30 %, each its own split."""
+    """Forest accuracy for each holdout size offered: 10 %, 20 % and 30 %, each its own split.
+
+    The complete rows, the class list and the three split searches are
+    shared; the three forests are fitted one after another.
+    """
     rows = []
-    for size in TEST_SIZES:
-        result = ML.train_and_evaluate(
-            tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest",
-            size, tables.SEED, key=tables.LOAN_KEY,
-        )
-        r = result.report.first()
+    holdouts = ML.prepare_holdouts(
+        tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, TEST_SIZES, tables.SEED,
+        key=tables.LOAN_KEY,
+    )
+    for size, prepared in zip(TEST_SIZES, holdouts):
+        try:
+            r = ML.fit_and_report(prepared, "random_forest", tables.SEED).report.first()
+        finally:
+            prepared.release()
         rows.append((size, r["train_rows"], r["test_rows"], r["accuracy_pct"]))
     return spark.createDataFrame(rows, "test_size double, train_rows bigint, test_rows bigint, accuracy_pct double")
 
