@@ -68,15 +68,19 @@ def write_ingest(lines: DataFrame, good_path: str, bad_path: str) -> None:
     recomputed from the lines.
     """
     states = U.line_states(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    checked = U.validate(U.records_from_states(states), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
+    # One small row per chunk, used by both the single-line and the multi-line records.
+    chunks = U.chunk_summary(states).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = U.validate(U.records_from_states(states, chunks), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _overwrite_uploads(checked.where("valid").select(*INGEST_COLUMNS), good_path)
         # The checked records are cached now; the line states are no longer needed.
         states.unpersist()
+        chunks.unpersist()
         _overwrite_uploads(checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), bad_path)
     finally:
         checked.unpersist()
+        chunks.unpersist()
         states.unpersist()
     _overwrite_uploads(rejected_uploads(lines), f"{bad_path}_files")
 

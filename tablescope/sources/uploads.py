@@ -93,12 +93,11 @@ def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     )
 
 
-def line_parities(states: DataFrame) -> DataFrame:
-    """From :func:`line_states`: every line with the first line of the record it belongs to.
+def chunk_summary(states: DataFrame) -> DataFrame:
+    """One row per chunk of :func:`line_states`: its entry parity, the last record start before it, the header.
 
-    Adds ``start_line``, ``single`` (a record of one line) and per-file
-    ``header_text`` (line 1's text). The chunk summary is one small row per
-    chunk, combined per file in order of chunks.
+    Columns ``file_id, chunk, entry, carry, header_text``; the per-file
+    combination runs over these small rows in chunk order.
     """
     chunks = states.groupBy("file_id", "chunk").agg(
         F.pmod(F.sum("q"), F.lit(2)).alias("parity"),
@@ -110,11 +109,22 @@ def line_parities(states: DataFrame) -> DataFrame:
     earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("entry", F.pmod(F.coalesce(F.sum("parity").over(earlier), F.lit(0)), F.lit(2)))
     chunks = chunks.withColumn("last_start", F.when(F.col("entry") == 0, F.col("last0")).otherwise(F.col("last1")))
-    chunks = chunks.select(
+    return chunks.select(
         "file_id", "chunk", "entry",
         F.max("last_start").over(earlier).alias("carry"),
         F.max("header_here").over(Window.partitionBy("file_id")).alias("header_text"),
     )
+
+
+def line_parities(states: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+    """From :func:`line_states`: every line with the first line of the record it belongs to.
+
+    Adds ``start_line``, ``single`` (a record of one line) and per-file
+    ``header_text`` (line 1's text). ``chunks`` is :func:`chunk_summary` of
+    the same states, computed here when not given.
+    """
+    if chunks is None:
+        chunks = chunk_summary(states)
     joined = states.join(chunks, ["file_id", "chunk"])
     parity = F.pmod(F.col("entry") + F.col("p_local"), F.lit(2))
     within = F.when(F.col("entry") == 0, F.col("run0")).otherwise(F.col("run1"))
@@ -125,9 +135,9 @@ def line_parities(states: DataFrame) -> DataFrame:
     )
 
 
-def records_from_states(states: DataFrame) -> DataFrame:
-    """CSV records from :func:`line_states`; see :func:`records`."""
-    marked = line_parities(states)
+def records_from_states(states: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
+    """CSV records from :func:`line_states` (and optionally its :func:`chunk_summary`); see :func:`records`."""
+    marked = line_parities(states, chunks)
     single = marked.where("single").select(
         "file_id", "file_name", F.col("start_line").alias("line_no"), F.col("text").alias("record"), "header_text"
     )
