@@ -1,12 +1,13 @@
 """Repeated byte strings, by prefix doubling over a sample of positions.
 
 Prefix doubling ranks positions by the string that begins there, at lengths that double
-until a position is alone or the string is long enough. Here lengths up to 32 are doubled
-within a task, with fingerprints for ranks, which need no agreement between tasks. Spark
-then sorts pairs of ranks: the 32 bytes at a position and the longer string around it.
+until a position is alone or the string is long enough. Ranks here are fingerprints, made
+by doubling within a task, which need no agreement between tasks. Spark sorts pairs of ranks
+at growing lengths: the 32, 64 and 96 bytes at a position with the longer string around it,
+and at last the full length. What is alone at one length is not looked at again.
 
-Only positions whose 32-byte rank is the smallest in some 100-byte string take part. Equal
-strings choose the same position, so no repeat is lost, and about 1 byte in 35 is sorted.
+Only positions with the smallest rank in some 100-byte string take part. Equal strings
+choose the same position, so no repeat is lost, and about 1 byte in 35 is sorted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tablescope.llm.repeats import Units, covered, repeated_ranges
 from tablescope.sources.tables import read_table
 
 LENGTH = 100
-SEED_LENGTH = 32
+# Lengths at which Spark compares positions, before the full length.
+RANKED_LENGTHS = (32, 64, 96)
 
 
 def byte_units(texts: Texts) -> Units:
@@ -30,33 +32,38 @@ def byte_units(texts: Texts) -> Units:
 
 
 def doubled_ranks(hashes: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the string of ``length`` units (a power of two) at each position.
+    """Rank of the string of ``length`` units at each position, from pairs of ranks of half of it.
 
     Positions less than ``length`` from the end get ranks without a meaning.
     """
     ranks, known = hashes, 1
     while known < length:
-        after = np.concatenate([ranks[known:], ranks[:known]])
-        ranks = ranks * np.uint64(0x9E3779B97F4A7C15) + after
+        step = min(known, length - known)
+        ranks = ranks * np.uint64(0x9E3779B97F4A7C15) + np.concatenate([ranks[step:], ranks[:step]])
         ranks ^= ranks >> np.uint64(31)
-        known *= 2
+        known += step
     return mix(ranks)
 
 
-def smallest_ranks(units: Units, size: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The position with the smallest rank in each window, the first one of equals, and its rank."""
-    ranks = doubled_ranks(units.hashes, SEED_LENGTH)
-    n = len(ranks)
-    bits = np.uint64(max(n, 2).bit_length())
-    low = (np.uint64(1) << bits) - np.uint64(1)
-    least = (ranks & ~low) | np.arange(n, dtype=np.uint64)
-    reach, held = size - SEED_LENGTH + 1, 1
-    while held < reach:
-        step = min(held, reach - held)
-        least[: n - step] = np.minimum(least[: n - step], least[step:])
-        held += step
-    place = (least[windows] & low).astype(np.int64)
-    return place, ranks[place]
+def smallest_ranks(length: int):
+    """Anchors at the position in each window whose string of ``length`` has the smallest rank,
+    the first one of equals."""
+
+    def anchors(units: Units, size: int, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ranks = doubled_ranks(units.hashes, length)
+        n = len(ranks)
+        bits = np.uint64(max(n, 2).bit_length())
+        low = (np.uint64(1) << bits) - np.uint64(1)
+        least = (ranks & ~low) | np.arange(n, dtype=np.uint64)
+        reach, held = size - length + 1, 1
+        while held < reach:
+            step = min(held, reach - held)
+            least[: n - step] = np.minimum(least[: n - step], least[step:])
+            held += step
+        place = (least[windows] & low).astype(np.int64)
+        return place, ranks[place]
+
+    return anchors
 
 
 SCHEMA = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
@@ -71,7 +78,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
     unique and not null.
     """
     source = docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text")
-    ranges = repeated_ranges(source, byte_units, smallest_ranks, length, every=False)
+    ranges = repeated_ranges(source, byte_units, [smallest_ranks(n) for n in RANKED_LENGTHS if n < length], length, every=False)
 
     def run(batches):
         for batch in batches:

@@ -98,7 +98,7 @@ def highest_borders(units: Units, size: int, windows: np.ndarray) -> tuple[np.nd
     low_bits = (np.uint64(1) << bits) - np.uint64(1)
     levels = int(size).bit_length()
     best = np.zeros((levels, n + 1), np.uint64)
-    names = np.zeros((ROUNDS + 1, n + 1), np.uint64)
+    lows, highs = np.zeros((2, ROUNDS + 1, n + 1), np.int32)
     words = RangeHash(units.hashes)
     parse = Parse(units)
     for number in range(1, ROUNDS + 1):
@@ -108,15 +108,15 @@ def highest_borders(units: Units, size: int, windows: np.ndarray) -> tuple[np.nd
         low, high = parse.surroundings()
         first = np.maximum(high - size, 0)  # windows from first to low hold all that matters
         fits = np.flatnonzero((first <= low) & ~parse.ends[1:-1])
-        name = words.of(low[fits], high[fits])
-        first, low = first[fits], low[fits]
+        first, low, high = first[fits], low[fits], high[fits]
+        name = words.of(low, high)
         place = parse.starts[fits + 1]
         rank = (np.uint64(number) << np.uint64(60)) | ((name >> np.uint64(4)) & ~low_bits) | (low_bits - place.astype(np.uint64))
         level = np.log2(low - first + 1).astype(np.int64)
         flat = best.reshape(-1)
         np.maximum.at(flat, level * (n + 1) + first, rank)
         np.maximum.at(flat, level * (n + 1) + low + 1 - (1 << level), rank)
-        names[number, place] = name
+        lows[number, place], highs[number, place] = low, high
     for level in range(levels - 1, 0, -1):
         half = 1 << (level - 1)
         np.maximum(best[level - 1], best[level], out=best[level - 1])
@@ -124,9 +124,10 @@ def highest_borders(units: Units, size: int, windows: np.ndarray) -> tuple[np.nd
     won = best[0][windows]
     alone = won == 0
     place = (low_bits - (won & low_bits)).astype(np.int64) % (n + 1)
-    own = words.of(windows, windows + size)
-    name = names[(won >> np.uint64(60)).astype(np.int64), place]
-    return np.where(alone, -1 - windows, place), np.where(alone, own, name)
+    number = (won >> np.uint64(60)).astype(np.int64)
+    low = np.where(alone, windows, lows[number, place]).astype(np.int64)
+    high = np.where(alone, windows + size, highs[number, place]).astype(np.int64)
+    return np.where(alone, -1 - windows, place), words.of(low, high)
 
 
 SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept string"
@@ -141,7 +142,7 @@ def drop_repeated_words(docs: DataFrame, length: int = LENGTH, id_col: str = "do
     unique and not null.
     """
     source = docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text")
-    ranges = repeated_ranges(source, word_units, highest_borders, length, every=True)
+    ranges = repeated_ranges(source, word_units, [highest_borders], length, every=True)
 
     def run(batches):
         for batch in batches:
