@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.columnar import LETTERS, NOT_SPACE, Texts, byte_table, find_words, text_slices, word_hashes
+from tablescope.llm.columnar import BYTE_VALUES, LETTERS, LOWER, NOT_SPACE, RangeHash, Texts, byte_table, find_words, text_slices, word_hashes
 from tablescope.sources.tables import read_table
 
 FEATURE_BITS = 18
 # Labelled texts used for fitting, at most; they are chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 # A feature counts if at least this many training texts have it.
-LEAST_TEXTS = 5
+LEAST_TEXTS = 10
+# Bytes of a word's beginning that are features too, so that inflected forms count together.
+BEGINNINGS = (4,)
 UPPER = byte_table((0x41, 0x5A))
 SYMBOLS = ~LETTERS & NOT_SPACE
 
@@ -30,7 +32,7 @@ SYMBOLS = ~LETTERS & NOT_SPACE
 def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed features of each text, end to end, and where each text's begin.
 
-    Features are words (A-Z in lower case), runs of symbols, and coarse shares: of distinct
+    Features are words (A-Z in lower case) and their beginnings, runs of symbols, and coarse shares: of distinct
     words, of capitals and of symbols, each in tenths, and the length in powers of two.
     """
     words, marks = find_words(texts, LETTERS), find_words(texts, SYMBOLS)
@@ -38,6 +40,11 @@ def features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     low = np.uint64(1 << FEATURE_BITS) - np.uint64(1)
     owner = np.repeat(np.arange(n), np.diff(words.offsets))
     keys = [(owner << FEATURE_BITS) | (word_hashes(texts, words, fold_case=True) & low).astype(np.int64)]
+    beginnings = RangeHash(BYTE_VALUES[LOWER][texts.data], salt=1)
+    for length in BEGINNINGS:
+        longer = np.flatnonzero(words.ends - words.starts > length)
+        hashes = beginnings.of(words.starts[longer], words.starts[longer] + length)
+        keys.append((owner[longer] << FEATURE_BITS) | (hashes & low).astype(np.int64))
     distinct = np.bincount(np.unique(keys[0]) >> FEATURE_BITS, minlength=n)
     mark_owner = np.repeat(np.arange(n), np.diff(marks.offsets))
     keys.append((mark_owner << FEATURE_BITS) | ((word_hashes(texts, marks) >> np.uint64(40)) & low).astype(np.int64))
@@ -66,7 +73,7 @@ class OrdinalModel:
     thresholds: np.ndarray
 
     @classmethod
-    def fit(cls, rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+    def fit(cls, rows: list[np.ndarray], grades: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 4e-4) -> OrdinalModel:
         """Maximum likelihood with a squared penalty on the weights, by Adam.
 
         Grades are 0, 1, ...; without labelled rows every text reaches the top grade.
@@ -152,8 +159,11 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text_col: str = "text") ->
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
-    """Ratings from the ``labels`` table: 0 poor, 1 readable but toxic, 2 good."""
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
+    """Ratings from the ``labels`` table: 0 toxic, 1 poor, 2 good.
+
+    Toxic comes last, as each further toxic word moves a text further down.
+    """
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     return labels.select("doc_id", grade.alias("grade"))
 
 
