@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,12 +50,10 @@ def label_balance(df: DataFrame, target: str, out: str = "label") -> DataFrame:
     return counts.select(out, "count", pct_half_up(F.col("count"), F.lit(total)).alias("pct"))
 
 
-def class_labels(df: DataFrame, target: str, max_classes: int = 100) -> list:
-    """Distinct non-null values of a discrete target, sorted in its own type's order.
+def class_values(df: DataFrame, target: str) -> DataFrame:
+    """``v``: the distinct non-null values of a discrete target.
 
-    Numbers sort numerically (1, 2, 10) and strings by code point, case and
-    spaces kept. A float target with a fractional value, or more than
-    ``max_classes`` classes, is rejected: neither is a class label.
+    A float target with a fractional value is rejected: it is not a class label.
     """
     data_type = df.schema[target].dataType
     values = df.select(quoted(target).alias("v")).where(F.col("v").isNotNull())
@@ -63,15 +61,19 @@ def class_labels(df: DataFrame, target: str, max_classes: int = 100) -> list:
         fractional = values.where((F.col("v") != F.floor("v")) | F.isnan(F.col("v").cast("double"))).limit(1).count()
         if fractional:
             raise ValueError(f"target {target!r} has fractional values; it is not a class label")
-    distinct = values.distinct().limit(max_classes + 1).collect()
-    if len(distinct) > max_classes:
-        raise ValueError(f"target {target!r} has more than {max_classes} classes")
-    return sorted(r["v"] for r in distinct)
+    return values.distinct()
 
 
-def label_encoding(df: DataFrame, target: str, max_classes: int = 100) -> DataFrame:
+def class_labels(df: DataFrame, target: str) -> list:
+    """Distinct non-null values of a discrete target, sorted in its own type's order.
+
+    Numbers sort numerically (1, 2, 10) and strings by code point, case and
+    spaces kept. The list comes to the driver, as a classifier's dictionary does.
+    """
+    return sorted(r["v"] for r in class_values(df, target).collect())
+
+
+def label_encoding(df: DataFrame, target: str) -> DataFrame:
     """``label, label_index``: each distinct value's rank from 0 in sorted order."""
-    labels = class_labels(df, target, max_classes)
-    data_type = df.schema[target].dataType
-    schema = T.StructType([T.StructField("label", data_type), T.StructField("label_index", T.IntegerType())])
-    return df.sparkSession.createDataFrame([(v, i) for i, v in enumerate(labels)], schema)
+    rank = F.row_number().over(Window.orderBy("v")) - 1
+    return class_values(df, target).select(F.col("v").alias("label"), rank.cast("int").alias("label_index"))

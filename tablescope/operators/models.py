@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -49,6 +50,8 @@ MODEL_NAMES = {
 
 LABEL_INDEX = "_label_index"
 FEATURES = "_features"
+# Partitions of the rows a model is fitted to; raise it with the size of the training table.
+TRAINING_PARTITIONS = 32
 PREDICTED_INDEX = "_predicted_index"
 PREDICTED_TEXT = "_predicted_text"
 
@@ -62,6 +65,11 @@ def _label_text(value) -> str:
     """The text Spark gives a label value when it casts it to string."""
     if isinstance(value, bool):
         return "true" if value else "false"
+    if isinstance(value, float) and abs(value) >= 1e7:
+        sign, digits, exponent = Decimal(repr(value)).as_tuple()
+        digits = "".join(map(str, digits))
+        rest = digits[1:].rstrip("0") or "0"
+        return f"{'-' * sign}{digits[0]}.{rest}E{len(digits) - 1 + exponent}"
     return str(value)
 
 
@@ -204,15 +212,12 @@ class TrainResult:
     labels: list
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core, so a fit uses the whole cluster.
+def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deal training rows out by their values, into the same partitions on any cluster.
 
-    A large input already has many partitions and is left as it is.
+    Learners draw their samples by partition, so a fit depends on the rows and the seed only.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions, *[quoted(c) for c in df.columns])
 
 
 @dataclass
@@ -242,7 +247,6 @@ def prepare_training(
     seed: int = 42,
     key: Sequence[str] | None = None,
     max_rows: int | None = None,
-    max_classes: int = 100,
 ) -> PreparedData:
     """Steps 1-4 of :func:`train_and_evaluate`: complete rows, classes, optional cap, split.
 
@@ -260,7 +264,7 @@ def prepare_training(
     key_cols = list(key) if key else []
     cols = list(dict.fromkeys(key_cols + features + [target]))
     data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, features + [target]))
-    labels = class_labels(data, target, max_classes)
+    labels = class_labels(data, target)
     total_rows = None
     if max_rows is not None:
         total_rows = data.count()
@@ -292,7 +296,6 @@ def prepare_holdouts(
     test_sizes: Sequence[float],
     seed: int = 42,
     key: Sequence[str] | None = None,
-    max_classes: int = 100,
 ):
     """One :class:`PreparedData` per test size, sharing the complete rows, the classes and the split search.
 
@@ -306,7 +309,7 @@ def prepare_holdouts(
     key_cols = list(key) if key else []
     cols = list(dict.fromkeys(key_cols + features + [target]))
     data = df.select(*[quoted(c) for c in cols]).where(complete_predicate(df, features + [target]))
-    labels = class_labels(data, target, max_classes)
+    labels = class_labels(data, target)
     subsets = keyed_subsets(data, key_cols or cols, [("split", size, "ceil") for size in test_sizes], seed)
     total_rows = data.count()
     for subset in subsets:
@@ -394,7 +397,6 @@ def train_and_evaluate(
     key: Sequence[str] | None = None,
     max_rows: int | None = None,
     model_path: str | None = None,
-    max_classes: int = 100,
     replace_model: bool = False,
     **params,
 ) -> TrainResult:
@@ -413,7 +415,7 @@ def train_and_evaluate(
     """
     if model_type not in MODEL_NAMES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
-    prepared = prepare_training(df, features, target, test_size, seed, key, max_rows, max_classes)
+    prepared = prepare_training(df, features, target, test_size, seed, key, max_rows)
     try:
         return fit_and_report(prepared, model_type, seed, model_path, replace_model, **params)
     finally:
@@ -431,7 +433,6 @@ def fit_full(
     target: str,
     model_type: str,
     seed: int = 42,
-    max_classes: int = 100,
     **params,
 ) -> PipelineModel:
     """Fit on every complete row, without a holdout (for inspecting a model's parameters)."""
@@ -440,18 +441,18 @@ def fit_full(
     data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
-        labels = class_labels(data, target, max_classes)
+        labels = class_labels(data, target)
         classifier = make_classifier(model_type, len(labels), n, seed, **params)
         return build_pipeline(features, target, labels, classifier).fit(data)
     finally:
         data.unpersist()
 
 
-def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str, seed: int, max_classes: int, **params) -> PipelineModel:
+def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str, seed: int, **params) -> PipelineModel:
     features = list(features)
     data = spread(train.where(complete_predicate(train, features + [target]))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        labels = class_labels(data, target, max_classes)
+        labels = class_labels(data, target)
         classifier = make_classifier(model_type, len(labels), data.count(), seed, **params)
         return build_pipeline(features, target, labels, classifier).fit(data)
     finally:
@@ -460,31 +461,30 @@ def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str
 
 def fit_random_forest(
     train: DataFrame, features: Sequence[str], target: str, num_trees: int = 100, max_depth: int = 8,
-    seed: int = 42, max_classes: int = 100,
+    seed: int = 42,
 ) -> PipelineModel:
     """A random forest pipeline (binary or multiclass) fitted on the complete rows of ``train``."""
-    return _fit(train, features, target, "random_forest", seed, max_classes, num_trees=num_trees, max_depth=max_depth)
+    return _fit(train, features, target, "random_forest", seed, num_trees=num_trees, max_depth=max_depth)
 
 
 def fit_logistic_regression(
     train: DataFrame, features: Sequence[str], target: str, max_iter: int = 1000, c: float = 1.0,
-    max_classes: int = 100,
 ) -> PipelineModel:
     """L2 logistic regression with strength ``1 / c`` on unscaled features (binomial or multinomial)."""
-    return _fit(train, features, target, "logistic_regression", 42, max_classes, max_iter=max_iter, c=c)
+    return _fit(train, features, target, "logistic_regression", 42, max_iter=max_iter, c=c)
 
 
 def fit_gradient_boosting(
     train: DataFrame, features: Sequence[str], target: str, num_rounds: int = 100, max_depth: int = 3,
-    seed: int = 42, max_classes: int = 100,
+    seed: int = 42,
 ) -> PipelineModel:
     """Gradient-boosted trees, step 0.1; one binary model per class for 3 or more classes."""
-    return _fit(train, features, target, "gradient_boosting", seed, max_classes, num_rounds=num_rounds, max_depth=max_depth)
+    return _fit(train, features, target, "gradient_boosting", seed, num_rounds=num_rounds, max_depth=max_depth)
 
 
-def encode_labels(df: DataFrame, target: str, max_classes: int = 100, out: str = "label_index") -> DataFrame:
+def encode_labels(df: DataFrame, target: str, out: str = "label_index") -> DataFrame:
     """Add ``out``: the class index 0..K-1 of ``target`` in its sorted order (null for null targets)."""
-    labels = class_labels(df, target, max_classes)
+    labels = class_labels(df, target)
     texts = [_label_text(v) for v in labels]
     indexer = StringIndexerModel.from_labels(texts, inputCol=target, outputCol=out, handleInvalid="keep")
     indexed = indexer.transform(df)

@@ -66,10 +66,13 @@ def first_rows(df: DataFrame, order_by: Sequence[str], m: int, accuracy: int = 1
     present = n - nulls
     p = min(1.0, 1.02 * (m - nulls) / present + 1.0 / accuracy)
     while True:
-        bound = df.agg(F.percentile_approx(first, p, accuracy).alias("b")).first()["b"]
-        candidates = df.where(first.isNull() | (first <= F.lit(bound)))
-        if p >= 1.0 or candidates.count() >= m:
+        # The bound travels as text, which no session time zone or rounding changes.
+        bound = df.agg(F.percentile_approx(first, p, accuracy).cast("string").alias("b")).first()["b"]
+        candidates = df.where(first.isNull() | (first <= F.lit(bound).cast(df.schema[order_by[0]].dataType)))
+        if candidates.count() >= m:
             return candidates.orderBy(*ordered).limit(m)
+        if p >= 1.0:
+            return df.orderBy(*ordered).limit(m)
         p = min(1.0, p * 1.5)
 
 
@@ -95,14 +98,15 @@ def scatter_points(
     n = complete.count()
     if n <= max_points:
         return complete.select("x", "y")
-    fraction = min(1.0, 1.2 * max_points / n)
-    if keys:
-        sampled = complete.where(uniform("scatter-sample", seed, keys) < F.lit(fraction))
-    else:
-        sampled = complete.sample(withReplacement=False, fraction=fraction, seed=seed)
-    if sampled.count() < max_points:
-        sampled = complete
-    return sampled.select("x", "y").limit(max_points)
+    fraction = 1.2 * max_points / n
+    while True:
+        if keys:
+            sampled = complete.where(uniform("scatter-sample", seed, keys) < F.lit(fraction))
+        else:
+            sampled = complete.sample(withReplacement=False, fraction=min(1.0, fraction), seed=seed)
+        if fraction >= 1.0 or sampled.count() >= max_points:
+            return sampled.select("x", "y").limit(max_points)
+        fraction *= 1.5
 
 
 def cap_sample(

@@ -106,47 +106,3 @@ def inject_nulls(
     for column, subset in zip(columns, subsets):
         out = out.withColumn(column, F.when(~subset.predicate(), quoted(column)))
     return out
-
-
-def generate_loans(spark: SparkSession, n: int = 2_000_000, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    """A labelled loans table of ``n`` rows: 13 demo columns plus ``loan_id``.
-
-    Uniform, categorical and exponential draws keyed on the row number, then
-    the rule score, a Bernoulli label, an exact 10 % label flip, days and
-    fines from the flipped label, and last exactly 2 % and 3 % gaps in
-    ``reader_total_loans`` and ``distance_km``. Nothing is collected, so any
-    ``n`` works.
-    """
-    base = spark.range(0, n, numPartitions=partitions).withColumnRenamed("id", "loan_id")
-
-    def u(name: str) -> Column:
-        return uniform(f"gen:{name}", seed, ["loan_id"])
-
-    def randint(name: str, low: int, high: int) -> Column:
-        return (F.lit(low) + F.floor(u(name) * F.lit(high - low))).cast("long")
-
-    genre_array = F.array(*[F.lit(g) for g in GENRES])
-    periods = F.array(F.lit(14), F.lit(21), F.lit(30))
-    table = base.select(
-        "loan_id",
-        randint("reader_id", 1000, 50000).alias("reader_id"),
-        randint("book_id", 1, 15000).alias("book_id"),
-        F.element_at(genre_array, (F.floor(u("genre") * len(GENRES)) + 1).cast("int")).alias("genre"),
-        randint("year", 1950, 2025).cast("int").alias("year_published"),
-        F.element_at(periods, (F.floor(u("period") * 3) + 1).cast("int")).alias("loan_period_days"),
-        randint("age", 7, 85).cast("int").alias("reader_age"),
-        randint("total", 0, 200).cast("double").alias("reader_total_loans"),
-        randint("prev", 0, 20).cast("double").alias("reader_prev_overdue"),
-        F.round(-F.lit(3.0) * F.log(F.lit(1.0) - u("distance")), 1).alias("distance_km"),
-        randint("copies", 1, 10).cast("int").alias("copies_available"),
-    )
-    scored = rule_score(table, LOAN_RULES, "_score")
-    labelled = bernoulli_label(scored, "_score", ["loan_id"], seed, "is_overdue")
-    flipped = flip_labels(labelled, "is_overdue", ["loan_id"], 0.1, seed)
-    fined = overdue_fines(flipped, "is_overdue", ["loan_id"], 10.0, seed)
-    gapped = inject_nulls(fined, {"reader_total_loans": 0.02, "distance_km": 0.03}, ["loan_id"], seed)
-    return gapped.select(
-        "loan_id", "reader_id", "book_id", "genre", "year_published", "loan_period_days", "reader_age",
-        "reader_total_loans", "reader_prev_overdue", "distance_km", "copies_available",
-        "days_overdue", "fine_amount", "is_overdue",
-    )

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablescope.operators import models as ML
 from tablescope.operators.models import TrainResult
 from tablescope.plans import tables
-from tablescope.session import output_path
+from tablescope.session import output_path, path_exists
 
 MULTICLASS_TARGET = "loan_period_days"
 MULTICLASS_FEATURES = [
@@ -195,15 +195,10 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_model(spark: SparkSession, data_dir: str):
     """The saved default forest, read back from storage; fitted and saved first if there is none yet."""
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
     path = model_path(spark, data_dir, "overdue_forest")
-    try:
-        return ML.load_pipeline(path)
-    except (Py4JJavaError, AnalysisException, OSError):
+    if not path_exists(spark, path):
         overdue_forest(spark, data_dir)
-        return ML.load_pipeline(path)
+    return ML.load_pipeline(path)
 
 
 def score_loans(model, loans: DataFrame) -> DataFrame:

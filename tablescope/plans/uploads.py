@@ -90,7 +90,9 @@ def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def _read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    kinds = dict(tables.UPLOAD_SCHEMA) | {"file_id": "bigint", "line_no": "bigint"}
+    schema = ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -44,3 +44,9 @@ def dataset_tag(data_dir: str) -> str:
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Path of a named output (table, model or stream state) derived from ``data_dir``."""
     return f"{shared_dir(spark)}/tablescope/{dataset_tag(data_dir)}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

@@ -31,3 +31,11 @@ def test_label_balance(spark):
     df = spark.createDataFrame([(1,), (0,), (0,), (None,)], "y int")
     got = {r["label"]: (r["count"], r["pct"]) for r in M.label_balance(df, "y").collect()}
     assert got == {None: (1, 25.0), 0: (2, 50.0), 1: (1, 25.0)}
+
+
+def test_label_encoding_of_many_classes(spark):
+    from tablescope.operators.metrics import class_labels, label_encoding
+
+    df = spark.range(600).selectExpr("id % 150 as c")
+    assert class_labels(df, "c") == list(range(150))
+    assert sorted(map(tuple, label_encoding(df, "c").collect())) == [(i, i) for i in range(150)]

@@ -105,3 +105,15 @@ def test_first_rows_keeps_null_keys_first(spark):
     for m in (60, 150):
         got = sorted((tuple(r) for r in S.first_rows(df, ["a", "b"], m).collect()), key=order)
         assert got == sorted(rows, key=order)[:m]
+
+
+def test_first_rows_by_time_in_any_session_zone(spark):
+    from tablescope.operators.sampling import first_rows
+
+    df = spark.range(1000).selectExpr("id", "timestamp_ntz'2024-03-10 00:00:00' + make_dt_interval(0, 0, int(id)) as t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(r.id for r in first_rows(df, ["t"], 990).collect()) == list(range(990))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

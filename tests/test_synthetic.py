@@ -35,15 +35,3 @@ def test_overdue_fines(spark):
     assert all((r["days_overdue"] == 0) == (r["flag"] == 0) for r in rows)
     assert all(1 <= r["days_overdue"] <= 89 for r in rows if r["flag"] == 1)
     assert all(r["fine_amount"] == 10 * r["days_overdue"] for r in rows)
-
-
-def test_generate_loans_properties(spark):
-    n = 20_000
-    df = Y.generate_loans(spark, n, 42).cache()
-    assert df.count() == n and len(df.columns) == 14
-    assert df.where(F.col("reader_total_loans").isNull()).count() == int(0.02 * n)
-    assert df.where(F.col("distance_km").isNull()).count() == int(0.03 * n)
-    stats = df.agg(F.avg("is_overdue").alias("p"), F.min("reader_id").alias("lo"), F.max("reader_id").alias("hi")).first()
-    assert 0.43 < stats["p"] < 0.49 and stats["lo"] >= 1000 and stats["hi"] <= 49999
-    assert df.where((F.col("is_overdue") == 0) & (F.col("days_overdue") != 0)).count() == 0
-    df.unpersist()
