@@ -3,15 +3,15 @@
 Uploads are read from the ``loan_uploads`` table (one row per physical line
 of each uploaded file). Ingest checks every record against the declared
 13-column loan schema, writes the valid ones to a loans table partitioned by
-upload, and writes the rest, with the reason, to a quarantine table. Both
-tables are replaced one upload at a time, so running the job again over the
-same uploads adds nothing.
+upload, and writes the rest, with the reason, to a quarantine table. The batch
+job covers all uploads and replaces both tables whole; a stream replaces the
+uploads that it sees. Running either again over the same uploads adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import models as ML
@@ -26,6 +26,7 @@ UPLOAD_COLUMNS = [name for name, _ in tables.UPLOAD_SCHEMA]
 UPLOAD_HEADER = ",".join(UPLOAD_COLUMNS)
 INGEST_COLUMNS = ["file_id", "line_no", *UPLOAD_COLUMNS]
 QUARANTINE_COLUMNS = ["file_id", "line_no", "record", "reason"]
+REJECTED_COLUMNS = ["file_id", "header", "file_name", "reason"]
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
@@ -36,70 +37,78 @@ def checked_records(lines: DataFrame) -> DataFrame:
 def rejected_uploads(lines: DataFrame) -> DataFrame:
     """``file_id, file_name, header, reason`` for each upload whose first line is not the declared header."""
     first = lines.where(F.col("line_no") == 1).select(
-        "file_id", "file_name", F.regexp_replace("line", "\r$", "").alias("header")
+        "file_id", "file_name", U.line_text(F.col("line")).alias("header")
     )
     return first.where(F.col("header") != F.lit(UPLOAD_HEADER)).withColumn(
         "reason", F.lit("header is not the 13 declared loan columns in order")
     )
 
 
-def _overwrite_uploads(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_id")
-        .parquet(path)
-    )
+def _write_uploads(df: DataFrame, uploads: DataFrame | None, path: str) -> None:
+    """Write ``df`` by upload, replacing the whole table, or only the given ``uploads``.
+
+    Spark replaces a partition only if it gets rows. So each of ``uploads``
+    also gets one row that holds nothing but its ``file_id``, which clears the
+    old rows of an upload that has no new ones; :func:`read_ingested` leaves
+    these rows out.
+    """
+    mode = "static"
+    if uploads is not None:
+        df, mode = df.unionByName(uploads, allowMissingColumns=True), "dynamic"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("file_id").parquet(path)
 
 
-def write_ingest(lines: DataFrame, good_path: str, bad_path: str) -> None:
-    """Validate the uploads in ``lines`` and write three tables, replacing only those uploads.
+def write_ingest(lines: DataFrame, good_path: str, bad_path: str, replace_all: bool = False) -> None:
+    """Validate the uploads in ``lines`` and write three tables, partitioned by ``file_id``.
 
     * ``good_path``: valid records, typed (``INGEST_COLUMNS``);
-    * ``bad_path``: quarantined records with raw text and reason;
-    * ``<bad_path>_files``: uploads whose header is rejected, and why.
-
-    All are partitioned by ``file_id`` and written with dynamic partition
-    overwrite, so a second run over the same uploads rewrites the same
-    partitions instead of adding rows; the three folders belong to the ingest
-    and hold nothing else. The line states (one shuffle of the
-    lines) are persisted until the checked records are built, and those until
-    both writes are done, memory first and spilling to disk; lost blocks are
-    recomputed from the lines.
+    * ``bad_path``: quarantined records with raw text and reason (``QUARANTINE_COLUMNS``);
+    * ``<bad_path>_files``: uploads whose header is rejected, and why (``REJECTED_COLUMNS``).
+
+    ``replace_all`` replaces the tables whole, so uploads that are gone from
+    ``lines`` go from the tables too; otherwise only the uploads in ``lines``
+    are replaced. Read the tables with :func:`read_ingested`. The three
+    folders belong to the ingest and hold nothing else. The line states (one
+    shuffle of the lines) are persisted until the checked records are built,
+    and those until both writes are done, memory first and spilling to disk;
+    lost blocks are recomputed from the lines.
     """
+    uploads = None if replace_all else lines.select("file_id").distinct()
     states = U.line_states(lines).persist(StorageLevel.MEMORY_AND_DISK)
     # One small row per chunk, used by both the single-line and the multi-line records.
     chunks = U.chunk_summary(states).persist(StorageLevel.MEMORY_AND_DISK)
     checked = U.validate(U.records_from_states(states, chunks), tables.UPLOAD_SCHEMA, UPLOAD_HEADER)
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _overwrite_uploads(checked.where("valid").select(*INGEST_COLUMNS), good_path)
+        _write_uploads(checked.where("valid").select(*INGEST_COLUMNS), uploads, good_path)
         # The checked records are cached now; the line states are no longer needed.
         states.unpersist()
         chunks.unpersist()
-        _overwrite_uploads(checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), bad_path)
+        _write_uploads(checked.where(~F.col("valid")).select(*QUARANTINE_COLUMNS), uploads, bad_path)
     finally:
         checked.unpersist()
         chunks.unpersist()
         states.unpersist()
-    _overwrite_uploads(rejected_uploads(lines), f"{bad_path}_files")
-
-
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return output_path(spark, data_dir, "ingest/loans"), output_path(spark, data_dir, "ingest/quarantine")
+    _write_uploads(rejected_uploads(lines), uploads, f"{bad_path}_files")
 
 
-def _read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_ingested(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A table of :func:`write_ingest`, with its declared columns; it may hold no rows at all."""
     kinds = dict(tables.UPLOAD_SCHEMA) | {"file_id": "bigint", "line_no": "bigint"}
     schema = ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in columns)
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    # The second column is never null in a real row of any of the tables.
+    return spark.read.schema(schema).parquet(path).select(*columns).where(F.col(columns[1]).isNotNull())
+
+
+def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return output_path(spark, data_dir, "ingest/loans"), output_path(spark, data_dir, "ingest/quarantine")
 
 
 def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Run the ingest of all uploads; return the written ``(loans, quarantine)`` tables."""
     good_path, bad_path = _paths(spark, data_dir)
-    write_ingest(tables.loan_uploads(spark, data_dir), good_path, bad_path)
-    return _read_ingested(spark, good_path, INGEST_COLUMNS), _read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
+    write_ingest(tables.loan_uploads(spark, data_dir), good_path, bad_path, replace_all=True)
+    return read_ingested(spark, good_path, INGEST_COLUMNS), read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
 
 
 def ingest_loan_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +136,7 @@ def upload_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     held = bad.groupBy("file_id").agg(F.count(F.lit(1)).alias("quarantined_records"))
     files = lines.where(F.col("line_no") == 1).select(
-        "file_id", "file_name", (F.regexp_replace("line", "\r$", "") == F.lit(UPLOAD_HEADER)).alias("header_ok")
+        "file_id", "file_name", (U.line_text(F.col("line")) == F.lit(UPLOAD_HEADER)).alias("header_ok")
     )
     with_gaps = sum((F.when(F.col(f"gap{i}") > 0, 1).otherwise(0) for i in range(len(UPLOAD_COLUMNS))), F.lit(0))
     valid = F.coalesce(F.col("valid_records"), F.lit(0))
@@ -151,40 +160,12 @@ def upload_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     fields (commas outside quotes) give the column count.
     """
     lines = tables.loan_uploads(spark, data_dir).select(
-        "file_id", "file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("text")
+        "file_id", "file_name", "line_no", U.line_text(F.col("line")).alias("text")
     )
     return lines.groupBy("file_id").agg(
         F.first("file_name").alias("file_name"),
         F.count_if((F.col("line_no") > 1) & (F.trim("text") != "")).cast("bigint").alias("row_count"),
-        F.max(F.when(F.col("line_no") == 1, F.size(U.header_fields(F.col("text"))))).cast("int").alias("column_count"),
-    )
-
-
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per upload and header column: the type a header-row CSV load with type inference gives it."""
-    lines = tables.loan_uploads(spark, data_dir).select(
-        "file_id", "file_name", "line_no", F.regexp_replace("line", "\r$", "").alias("text")
-    )
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_id", "file_name", F.posexplode(U.header_fields(F.col("text"))).alias("pos", "raw_name")
-    )
-    name = F.trim(F.col("raw_name"))
-    same = Window.partitionBy("file_id", F.lower(name))
-    headers = headers.withColumn(
-        "column_name",
-        F.when(name == "", F.concat(F.lit("_c"), F.col("pos").cast("string")))
-        .when(F.count(F.lit(1)).over(same) > 1, F.concat(name, F.col("pos").cast("string")))
-        .otherwise(name),
-    )
-    values = lines.where((F.col("line_no") > 1) & (F.trim("text") != "")).select(
-        "file_id", F.posexplode(F.split("text", U.FIELD_SPLIT, -1)).alias("pos", "v")
-    ).where(F.col("v") != "")
-    return (
-        headers.join(U.infer_types(values), ["file_id", "pos"], "left")
-        .select(
-            "file_id", "file_name", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
-            F.coalesce(F.col("data_type"), F.lit("string")).alias("data_type"),
-        )
+        F.max(F.when(F.col("line_no") == 1, U.field_count(F.col("text")))).cast("int").alias("column_count"),
     )
 
 

@@ -1,145 +1,149 @@
 """Uploaded CSV files held as a table of lines, turned into typed records.
 
 An upload arrives as rows ``(file_id, file_name, line_no, line)``: one row
-per physical line. Reading it follows CSV rules: comma separator,
-double-quote quoting with doubled quotes, and a quoted field may span lines.
-
-Where a record starts depends on every quote before it in the file, which is
-a running count over the file. A file can be as large as a third of all
-rows, so that count is never taken in one task. Lines are cut into chunks of
-``chunk_lines`` consecutive lines; each chunk computes its own running quote
-parity (one task per chunk), the chunks' totals are combined per file (one
-small row per chunk), and each line then learns its true parity from its
-chunk's entry parity. Single-line records, nearly all of them, are complete
-at that point; only lines of multi-line records are grouped again.
+per physical line. Spark's CSV parser reads the fields; this module only finds
+which lines belong together, since a quoted field may span lines.
+
+A quote opens a field only where the field starts, and line 1 is the header by
+itself. Whether a line starts inside a quoted field depends on every line
+before it, and one file can hold a third of all rows, so that is never worked
+out in one task: each line says how it ends for both ways it can start, chunks
+of ``chunk_lines`` lines combine these, and the chunks' results are combined
+per file (one small row per chunk). Only lines of multi-line records are
+grouped again. If a quote is never closed, its line is a record of its own,
+marked ``unclosed``, and the lines after it are read as if it were not there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 CHUNK_LINES = 1 << 20
 
-# Commas outside double quotes: the comma is followed by an even number of quotes.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A quoted field from its start to its closing quote, and the start of one.
+QUOTED_FIELD = r'(^|,) *"(?:[^"]++|"")*+"'
+QUOTE_OPENS = r'(^|,) *"'
 # Plain integers, and decimal or exponent notation for floating values.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-LINE_COLUMNS = ["file_id", "file_name", "line_no", "line"]
 
+def line_text(line: Column) -> Column:
+    """The line without a trailing carriage return; a null line is empty."""
+    return F.coalesce(F.regexp_replace(line, "\r$", ""), F.lit(""))
 
-def _text(line: Column) -> Column:
-    """The line without a trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
 
+def _without_quoted(text: Column) -> Column:
+    """The text with each closed quoted field replaced by one letter."""
+    return F.when(F.instr(text, '"') > 0, F.regexp_replace(text, QUOTED_FIELD, "$1x")).otherwise(text)
 
-def _quotes(text: Column) -> Column:
-    return (F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))).cast("long")
 
+def field_count(text: Column) -> Column:
+    """Number of fields in one record: commas outside quoted fields, plus one."""
+    bare = _without_quoted(text)
+    return F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + F.lit(1)
 
-def raw_fields(text: Column) -> Column:
-    """Fields of one record, split on commas outside quotes, untouched.
-
-    Records without a quote, nearly all of them, take a plain comma split;
-    only the others pay for the quote-aware pattern.
-    """
-    return F.when(F.instr(text, '"') > 0, F.split(text, FIELD_SPLIT, -1)).otherwise(F.split(text, ",", -1))
-
-
-def clean_field(x: Column) -> Column:
-    """Trim spaces, undo quoting (outer quotes, doubled quotes inside), empty as null."""
-    t = F.trim(x)
-    is_quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
-    inner = F.substring(t, F.lit(2), F.length(t) - F.lit(2))
-    value = F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(t)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
+def _ends_open(text: Column) -> Column:
+    """1 if a quoted field is still open at the end of ``text``, else 0."""
+    return _without_quoted(text).rlike(QUOTE_OPENS).cast("int")
 
-def split_fields(text: Column) -> Column:
-    """Fields of one record as an array: split on commas outside quotes, trimmed, unquoted, empty as null."""
-    return F.transform(raw_fields(text), clean_field)
 
+def _with_states(df: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add the quote state before and after each row, for both states its window can start in.
 
-def header_fields(text: Column) -> Column:
-    """Raw header names: split on commas outside quotes, nothing else changed."""
-    return F.split(text, FIELD_SPLIT, -1)
+    State 0 is outside quotes, 1 inside. ``end0`` and ``end1`` say how a row
+    ends for its own two starts: it keeps the state, swaps it or sets it. So
+    the state after a row is the last one set, swapped once per swap since.
+    ``before0`` and ``after0`` hold if the window's first row starts outside,
+    ``before1`` and ``after1`` if it starts inside.
+    """
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_set = F.col("end0") == F.col("end1")
+    df = df.withColumn("_swaps", F.sum(F.when(F.col("end0") > F.col("end1"), 1).otherwise(0)).over(upto) % 2)
+    last_set = F.last(F.when(is_set, (F.col("end0") + F.col("_swaps")) % 2), ignorenulls=True).over(upto)
+    df = df.withColumn("_last_set", last_set)
+    after = {f"after{s}": (F.coalesce("_last_set", F.lit(s)) + F.col("_swaps")) % 2 for s in (0, 1)}
+    df = df.withColumns(after)
+    before = {f"before{s}": F.coalesce(F.lag(f"after{s}").over(order), F.lit(s)) for s in (0, 1)}
+    return df.withColumns(before).drop("_swaps", "_last_set")
 
 
 def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Each line with its quote count and its running quote parity within its chunk.
+    """Each line with its quote states, for both ways its chunk can start.
 
     One shuffle and sort of the lines by ``(file_id, chunk, line_no)``. Adds
-    ``text`` (no trailing CR), ``q`` (quote count), ``chunk``, ``p_local``
-    (parity of the quotes before the line within its chunk) and ``run0`` /
-    ``run1`` (the last line so far in the chunk whose local parity is 0 / 1).
+    ``text`` (no trailing CR), ``chunk``, the states of :func:`_with_states`,
+    and ``run0`` / ``run1``, the latest record start in the chunk so far.
     Persist the result when it feeds more than one step.
     """
     base = lines.select(
-        "file_id", "file_name", "line_no",
-        _text(F.col("line")).alias("text"),
-    ).withColumn("q", _quotes(F.col("text"))).withColumn(
-        "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
+        "file_id", "file_name", "line_no", line_text(F.col("line")).alias("text"),
+        F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),
     )
+    text = F.col("text")
+    has_quote = F.instr(text, '"') > 0
+
+    def end(start: int) -> Column:
+        from_start = F.concat(F.lit('"'), text) if start else text
+        return F.when(F.col("line_no") == 1, 0).when(has_quote, _ends_open(from_start)).otherwise(start)
+
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.withColumn("p_local", F.pmod(F.coalesce(F.sum("q").over(before), F.lit(0)), F.lit(2)))
-    return local.withColumn("run0", F.max(F.when(F.col("p_local") == 0, F.col("line_no"))).over(upto)).withColumn(
-        "run1", F.max(F.when(F.col("p_local") == 1, F.col("line_no"))).over(upto)
+    states = _with_states(base.withColumns({"end0": end(0), "end1": end(1)}), in_chunk)
+    return states.withColumns(
+        {f"run{s}": F.max(F.when(F.col(f"before{s}") == 0, F.col("line_no"))).over(upto) for s in (0, 1)}
     )
 
 
 def chunk_summary(states: DataFrame) -> DataFrame:
-    """One row per chunk of :func:`line_states`: its entry parity, the last record start before it, the header.
+    """One row per chunk of :func:`line_states`: what its lines need to know of the rest of the file.
 
-    Columns ``file_id, chunk, entry, carry, header_text``; the per-file
-    combination runs over these small rows in chunk order.
+    ``entry`` is the state the chunk starts in, ``carry`` the last record
+    start before it, ``header_text`` line 1, and ``open_line`` the record
+    whose quote is never closed (null if there is none).
     """
     chunks = states.groupBy("file_id", "chunk").agg(
-        F.pmod(F.sum("q"), F.lit(2)).alias("parity"),
-        F.max(F.when(F.col("p_local") == 0, F.col("line_no"))).alias("last0"),
-        F.max(F.when(F.col("p_local") == 1, F.col("line_no"))).alias("last1"),
+        F.max_by("after0", "line_no").alias("end0"),
+        F.max_by("after1", "line_no").alias("end1"),
+        F.max("run0").alias("last0"),
+        F.max("run1").alias("last1"),
         F.max(F.when(F.col("line_no") == 1, F.col("text"))).alias("header_here"),
     )
     by_file = Window.partitionBy("file_id").orderBy("chunk")
     earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("entry", F.pmod(F.coalesce(F.sum("parity").over(earlier), F.lit(0)), F.lit(2)))
-    chunks = chunks.withColumn("last_start", F.when(F.col("entry") == 0, F.col("last0")).otherwise(F.col("last1")))
+    whole = Window.partitionBy("file_id")
+    chunks = _with_states(chunks, by_file).withColumn(
+        "last_start", F.when(F.col("before0") == 0, F.col("last0")).otherwise(F.col("last1"))
+    )
     return chunks.select(
-        "file_id", "chunk", "entry",
+        "file_id", "chunk", F.col("before0").alias("entry"),
         F.max("last_start").over(earlier).alias("carry"),
-        F.max("header_here").over(Window.partitionBy("file_id")).alias("header_text"),
-    )
-
-
-def line_parities(states: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
-    """From :func:`line_states`: every line with the first line of the record it belongs to.
-
-    Adds ``start_line``, ``single`` (a record of one line) and per-file
-    ``header_text`` (line 1's text). ``chunks`` is :func:`chunk_summary` of
-    the same states, computed here when not given.
-    """
-    if chunks is None:
-        chunks = chunk_summary(states)
-    joined = states.join(chunks, ["file_id", "chunk"])
-    parity = F.pmod(F.col("entry") + F.col("p_local"), F.lit(2))
-    within = F.when(F.col("entry") == 0, F.col("run0")).otherwise(F.col("run1"))
-    return joined.select(
-        "file_id", "file_name", "line_no", "text", "q", "header_text",
-        F.when(parity == 0, F.col("line_no")).otherwise(F.coalesce(within, F.col("carry"))).alias("start_line"),
-        ((parity == 0) & (F.pmod(F.col("q"), F.lit(2)) == 0)).alias("single"),
+        F.max("header_here").over(whole).alias("header_text"),
+        F.when(F.max_by("after0", "chunk").over(whole) == 1, F.max("last_start").over(whole)).alias("open_line"),
     )
 
 
 def records_from_states(states: DataFrame, chunks: DataFrame | None = None) -> DataFrame:
     """CSV records from :func:`line_states` (and optionally its :func:`chunk_summary`); see :func:`records`."""
-    marked = line_parities(states, chunks)
+    joined = states.join(chunk_summary(states) if chunks is None else chunks, ["file_id", "chunk"])
+
+    def known(name: str) -> Column:
+        return F.when(F.col("entry") == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+
+    # From a quote that is never closed on, every line is a record of its own.
+    alone = F.coalesce(F.col("line_no") >= F.col("open_line"), F.lit(False))
+    marked = joined.select(
+        "file_id", "file_name", "line_no", "text", "header_text",
+        F.when(alone, F.col("line_no")).otherwise(F.coalesce(known("run"), F.col("carry"))).alias("start_line"),
+        (alone | ((known("before") == 0) & (known("after") == 0))).alias("single"),
+        (alone & (F.col("end0") == 1)).alias("unclosed"),
+    )
     single = marked.where("single").select(
-        "file_id", "file_name", F.col("start_line").alias("line_no"), F.col("text").alias("record"), "header_text"
+        "file_id", "file_name", "line_no", F.col("text").alias("record"), "header_text", "unclosed"
     )
     multi = (
         marked.where(~F.col("single"))
@@ -152,20 +156,20 @@ def records_from_states(states: DataFrame, chunks: DataFrame | None = None) -> D
         .select(
             "file_id", "file_name", F.col("start_line").alias("line_no"),
             F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("record"),
-            "header_text",
+            "header_text", F.lit(False).alias("unclosed"),
         )
     )
     return single.unionByName(multi).where(F.trim(F.col("record")) != "")
 
 
 def records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """CSV records of each file: ``file_id, file_name, line_no, record, header_text``.
+    """CSV records of each file: ``file_id, file_name, line_no, record, header_text, unclosed``.
 
     ``line_no`` is the record's first line; a multi-line record's lines are
-    joined by a line feed. Line 1's record (the header) is included; blank
-    records are dropped. This lazy form recomputes the line states for each
-    use; jobs that write persist :func:`line_states` and call
-    :func:`records_from_states`.
+    joined by a line feed. Line 1 (the header) is included; blank records are
+    dropped. ``unclosed`` marks a line whose quoted field never ends. This
+    lazy form recomputes the line states for each use; jobs that write persist
+    :func:`line_states` and call :func:`records_from_states`.
     """
     return records_from_states(line_states(lines, chunk_lines))
 
@@ -183,6 +187,32 @@ def _field_ok(v: Column, kind: str) -> Column:
     return v.isNull() | check
 
 
+def with_fields(recs: DataFrame, width: int) -> DataFrame:
+    """Add the record's fields ``_f0, _f1, ...`` as Spark's CSV parser reads them, trimmed, empty as null.
+
+    ``_n`` is the number of fields; records with another number than
+    ``width``, or with an unclosed quote, are not parsed and get null fields.
+    ``_corrupt`` is set where the parser gives up.
+    """
+    counted = recs.withColumn("_n", field_count(F.col("record")))
+    readable = F.when((F.col("_n") == width) & ~F.col("unclosed"), F.col("record"))
+    names = [f"_f{i}" for i in range(width)]
+    parsed = F.from_csv(
+        readable,
+        ", ".join(f"{name} string" for name in [*names, "_corrupt"]),
+        {
+            "escape": '"',
+            "ignoreLeadingWhiteSpace": "true",
+            "ignoreTrailingWhiteSpace": "true",
+            "columnNameOfCorruptRecord": "_corrupt",
+        },
+    )
+    # ``inline`` keeps filters on the fields from being pushed into the parser, which would
+    # then run once for every check.
+    rows = counted.select("*", F.inline(F.array(parsed)))
+    return rows.withColumns({name: F.nullif(F.trim(name), F.lit("")) for name in names})
+
+
 def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) -> DataFrame:
     """Check data records against a declared schema.
 
@@ -192,76 +222,24 @@ def validate(recs: DataFrame, schema: Sequence[tuple[str, str]], header: str) ->
     and every field is empty or parses as its type: plain integers for
     bigint and int, decimal or exponent notation for double, 0 or 1 for an
     int column named ``is_*``, any text for string.
-
-    Fields are split once per record and every check is a plain column
-    expression, so the whole step runs as generated code, and filtering the
-    result on ``valid`` does not repeat the split.
     """
     width = len(schema)
     kinds = [("flag" if name.startswith("is_") and t in ("int", "bigint") else t) for name, t in schema]
-    split = recs.where(F.col("line_no") > 1).select(
-        "file_id", "file_name", "line_no", "record",
-        F.coalesce(F.col("header_text") == F.lit(header), F.lit(False)).alias("header_ok"),
-        raw_fields(F.col("record")).alias("_raw"),
-    )
-    # The fields are unpacked by a one-element ``inline``: a filter on the
-    # checks below (such as "valid only") stops at this generator instead of
-    # being pushed into the split, which would copy the split into every check.
-    unpacked = F.struct(
-        F.size("_raw").alias("_n"),
-        *[clean_field(F.get(F.col("_raw"), F.lit(i))).alias(f"_f{i}") for i in range(width)],
-    )
-    fields = split.select("file_id", "file_name", "line_no", "record", "header_ok", F.inline(F.array(unpacked)))
+    fields = with_fields(recs.where(F.col("line_no") > 1), width)
+    header_ok = F.coalesce(F.col("header_text") == F.lit(header), F.lit(False))
     bad_value: Column = F.lit(None).cast("string")
     for i in reversed(range(width)):
-        name = schema[i][0]
         v = F.col(f"_f{i}")
-        bad_value = F.when(~_field_ok(v, kinds[i]), F.concat(F.lit(f"bad value for {name}: '"), v, F.lit("'"))).otherwise(
-            bad_value
-        )
+        message = F.concat(F.lit(f"bad value for {schema[i][0]}: '"), v, F.lit("'"))
+        bad_value = F.when(~_field_ok(v, kinds[i]), message).otherwise(bad_value)
     reason = (
-        F.when(~F.col("header_ok"), F.lit("file rejected: header is not the declared loan columns"))
+        F.when(~header_ok, F.lit("file rejected: header is not the declared loan columns"))
+        .when(F.col("unclosed"), F.lit("a quoted field is never closed"))
         .when(F.col("_n") != width, F.concat(F.lit(f"expected {width} fields, found "), F.col("_n").cast("string")))
+        .when(F.col("_corrupt").isNotNull(), F.lit("not readable as CSV"))
         .otherwise(bad_value)
     )
-    typed = [
-        F.when(F.col("_n") == width, F.col(f"_f{i}").try_cast(t)).alias(name) for i, (name, t) in enumerate(schema)
-    ]
+    typed = [F.col(f"_f{i}").try_cast(t).alias(name) for i, (name, t) in enumerate(schema)]
     return fields.select(
-        "file_id", "file_name", "line_no", "record", "header_ok", *typed, reason.alias("reason")
+        "file_id", "file_name", "line_no", "record", header_ok.alias("header_ok"), *typed, reason.alias("reason")
     ).withColumn("valid", F.col("reason").isNull())
-
-
-def infer_types(values: DataFrame) -> DataFrame:
-    """Type of each ``(file_id, pos)`` column from its non-empty text values ``v``.
-
-    The narrowest type every value fits, tried in the order a CSV loader
-    tries them: int, bigint, decimal(p, 0) for longer integers, double,
-    boolean, timestamp, and string for anything else (or a mix that no
-    single type holds).
-    """
-    v = F.col("v")
-    is_int = v.rlike(INTEGER_PATTERN)
-    is_double = v.try_cast("double").isNotNull() & ~F.lower(F.trim(v)).isin("inf", "+inf", "-inf")
-    is_bool = F.lower(v).isin("true", "false")
-    is_ts = F.try_to_timestamp(v).isNotNull() & ~is_double
-    digits = F.length(F.regexp_replace(v, "^[+-]", ""))
-    flags = values.groupBy("file_id", "pos").agg(
-        F.bool_and(is_int & v.try_cast("int").isNotNull()).alias("all_int"),
-        F.bool_and(is_int & v.try_cast("bigint").isNotNull()).alias("all_long"),
-        F.bool_and(is_int & (digits <= 38)).alias("all_decimal"),
-        F.max(F.when(is_int, digits)).alias("max_digits"),
-        F.bool_and(is_double | is_int).alias("all_double"),
-        F.bool_and(is_bool).alias("all_bool"),
-        F.bool_and(is_ts).alias("all_ts"),
-    )
-    data_type = (
-        F.when(F.col("all_int"), "int")
-        .when(F.col("all_long"), "bigint")
-        .when(F.col("all_decimal"), F.concat(F.lit("decimal("), F.col("max_digits").cast("string"), F.lit(",0)")))
-        .when(F.col("all_double"), "double")
-        .when(F.col("all_bool"), "boolean")
-        .when(F.col("all_ts"), "timestamp")
-        .otherwise("string")
-    )
-    return flags.select("file_id", "pos", data_type.alias("data_type"))

@@ -1,9 +1,12 @@
 """Streams over small files written by the test, stopped and restarted from their checkpoints."""
 
+import datetime
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.operators import models as ML
+from tablescope.plans import uploads
 from tablescope.streaming import profiles, scoring
 from tablescope.streaming import uploads as stream_uploads
 from tablescope.streaming.common import run_to_end
@@ -40,29 +43,72 @@ def test_profiles_survive_restart(spark, scratch):
     assert got == {0: (1, 20.0), 1: (3, 60.0), None: (1, 20.0)}
 
 
-def test_ingest_stream_matches_batch(spark, scratch):
-    # Upload lines made up for the test.
-    header = "reader_id,book_id,genre,year_published,loan_period_days,reader_age,reader_total_loans,reader_prev_overdue,distance_km,copies_available,days_overdue,fine_amount,is_overdue"
-    files = {
-        1: [header, "1,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0", "bad,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0"],
-        2: ["wrong,header", "1,2"],
-        3: [header, '5,6,"sci, fi",1999,21,40,,1.0,2.0,3,0.0,0.0,1'],
-    }
-    src = f"{scratch}/uploads"
-    schema = "file_id long, file_name string, line_no long, line string"
-    for fid in (1, 2):
-        spark.createDataFrame([(fid, f"u{fid}", i + 1, l) for i, l in enumerate(files[fid])], schema).coalesce(1).write.mode("append").parquet(src)
-    def run():
-        return stream_uploads.ingest_stream(spark, src, f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck")
+# Upload lines made up for the tests.
+UPLOAD_ROW = "1,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0"
+BAD_ROW = "bad,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0"
+
+
+def _upload_lines(spark, fid, lines):
+    rows = [(fid, f"u{fid}", i + 1, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, stream_uploads.LINES_SCHEMA)
+
+
+def _tables(spark, base):
+    good = uploads.read_ingested(spark, f"{base}/good", uploads.INGEST_COLUMNS)
+    bad = uploads.read_ingested(spark, f"{base}/bad", uploads.QUARANTINE_COLUMNS)
+    rejected = uploads.read_ingested(spark, f"{base}/bad_files", uploads.REJECTED_COLUMNS)
+    return (
+        sorted((r["file_id"], r["line_no"]) for r in good.collect()),
+        sorted((r["file_id"], r["line_no"]) for r in bad.collect()),
+        sorted((r["file_id"], r["header"]) for r in rejected.collect()),
+    )
 
-    run_to_end(run())
-    spark.createDataFrame([(3, "u3", i + 1, l) for i, l in enumerate(files[3])], schema).coalesce(1).write.mode("append").parquet(src)
-    run_to_end(run())
-    good = {(r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/good").collect()}
-    bad = {(r["file_id"], r["line_no"]) for r in spark.read.parquet(f"{scratch}/bad").collect()}
-    assert good == {(1, 2), (3, 2)} and bad == {(1, 3), (2, 2)}
-    rejected = spark.read.parquet(f"{scratch}/bad_files").collect()
-    assert [(r["file_id"], r["header"]) for r in rejected] == [(2, "wrong,header")]
+
+def test_ingest_stream_takes_whole_uploads_and_replaces_resent_ones(spark, scratch):
+    header = uploads.UPLOAD_HEADER
+    clock = iter(range(100))
+
+    def land(fid, lines, files=1):
+        now = next(clock)
+        path = f"{scratch}/landing/{fid}-{now}"
+        _upload_lines(spark, fid, lines).repartition(files, "line_no").write.parquet(path)
+        finished = [(fid, path, datetime.datetime(2024, 1, 1, 0, now))]
+        spark.createDataFrame(finished, stream_uploads.FINISHED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/finished")
+
+    def run():
+        run_to_end(stream_uploads.ingest_stream(
+            spark, f"{scratch}/finished", f"{scratch}/good", f"{scratch}/bad", f"{scratch}/ck", max_files_per_trigger=2))
+
+    land(1, [header, UPLOAD_ROW, BAD_ROW])
+    land(2, ["wrong,header", "1,2"])
+    land(3, [header, *[UPLOAD_ROW] * 5], files=3)
+    run()
+    three = [(3, n) for n in range(2, 7)]
+    assert _tables(spark, scratch) == ([(1, 2), *three], [(1, 3), (2, 2)], [(2, "wrong,header")])
+    # Sent again with the opposite outcome, one of them twice before the next run.
+    land(2, [header, BAD_ROW, UPLOAD_ROW])
+    land(2, [header, UPLOAD_ROW])
+    land(1, [header, BAD_ROW])
+    run()
+    assert _tables(spark, scratch) == ([(2, 2), *three], [(1, 2)], [])
+    land(3, [header])
+    run()
+    assert _tables(spark, scratch) == ([(2, 2)], [(1, 2)], [])
+
+
+def test_batch_ingest_replaces_its_tables(spark, scratch):
+    header = uploads.UPLOAD_HEADER
+
+    def ingest(*files):
+        lines = _upload_lines(spark, 0, [])
+        for fid, content in files:
+            lines = lines.unionByName(_upload_lines(spark, fid, content))
+        uploads.write_ingest(lines, f"{scratch}/good", f"{scratch}/bad", replace_all=True)
+        return _tables(spark, scratch)
+
+    assert ingest((1, [header, UPLOAD_ROW]), (2, [header, UPLOAD_ROW])) == ([(1, 2), (2, 2)], [], [])
+    assert ingest((1, [header, BAD_ROW])) == ([], [(1, 2)], [])
+    assert ingest() == ([], [], [])
 
 
 def test_scoring_stream_writes_each_key_once(spark, scratch):
@@ -86,8 +132,6 @@ def test_scoring_stream_writes_each_key_once(spark, scratch):
 
 def test_scoring_stream_with_bounded_dedup_state(spark, scratch):
     schema = T.StructType(SCHEMA.fields + [T.StructField("t", T.TimestampNTZType())])
-    import datetime
-
     day = datetime.datetime(2024, 1, 1)
     rows = [(i, float(i % 5), i % 2, day + datetime.timedelta(hours=i)) for i in range(100)]
     train = spark.createDataFrame([r[:3] for r in rows], SCHEMA)

@@ -4,7 +4,6 @@ The upload lines below are made up for the test.
 """
 
 import csv
-import io
 
 import pytest
 
@@ -18,46 +17,63 @@ FILES = {
     2: ["a,b", "1,2"],
     3: [HEADER],
     4: [HEADER, '7,.5,"a', "b", 'c"', " 8 , 9 , z "],
+    # Stray quotes inside unquoted fields, one of them on the last line.
+    5: [HEADER, '1,1,ar"t', "2,2,x", '3,3,"q,r"', '4,4,5"'],
+    # One field with very many doubled quotes.
+    6: [HEADER, '1,1,"' + '""' * 20_000 + '"', "2,2,x"],
+    # Quoted fields that end and start again on the same line, and doubled quotes at line ends.
+    7: [HEADER, '1,1,"a', 'b""', '""c"', '2,2,"d', '"', '3,"4","e', ',"",', 'f"'],
 }
 
 
-def _lines(spark):
-    rows = [(fid, f"f{fid}.csv", i + 1, line) for fid, lines in FILES.items() for i, line in enumerate(lines)]
+def _lines(spark, files):
+    rows = [(fid, f"f{fid}.csv", i + 1, line) for fid, lines in files.items() for i, line in enumerate(lines)]
     return spark.createDataFrame(rows, "file_id long, file_name string, line_no long, line string")
 
 
-def _python_records():
+def _csv_records(files):
+    """First line and fields of each data record, from Python's csv module."""
     out = {}
-    for fid, lines in FILES.items():
-        start, buf, quotes = None, [], 0
-        for i, raw in enumerate(lines, start=1):
-            text = raw[:-1] if raw.endswith("\r") else raw
-            if not buf:
-                start = i
-            buf.append(text)
-            quotes += text.count('"')
-            if quotes % 2 == 0:
-                out[(fid, start)] = "\n".join(buf)
-                buf, quotes = [], 0
-    return {k: v for k, v in out.items() if v.strip() != ""}
-
-
-@pytest.mark.parametrize("chunk_lines", [2, 3, 1 << 20])
-def test_records_match_python_csv(spark, chunk_lines):
-    got = {(r["file_id"], r["line_no"]): r["record"] for r in U.records(_lines(spark), chunk_lines).collect()}
-    assert got == _python_records()
-
-
-def test_fields_match_python_csv(spark):
-    recs = U.records(_lines(spark))
-    got = {(r["file_id"], r["line_no"]): r["f"] for r in recs.select("file_id", "line_no", U.split_fields(recs["record"]).alias("f")).collect()}
-    for key, text in _python_records().items():
-        want = [x.strip() or None for x in next(csv.reader(io.StringIO(text)))]
-        assert got[key] == want, key
+    for fid, lines in files.items():
+        reader = csv.reader([line.removesuffix("\r") + "\n" for line in lines[1:]])
+        start = 2
+        for fields in reader:
+            if fields:
+                out[(fid, start)] = [x.strip(" ") or None for x in fields]
+            start = reader.line_num + 2
+    return out
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 1 << 20])
+def test_records_and_fields_match_python_csv(spark, chunk_lines):
+    want = _csv_records(FILES)
+    recs = U.records(_lines(spark, FILES), chunk_lines).where("line_no > 1")
+    rows = {(r["file_id"], r["line_no"]): r for r in U.with_fields(recs, 3).collect()}
+    assert set(rows) == set(want)
+    for key, fields in want.items():
+        assert rows[key]["_n"] == len(fields), key
+        if len(fields) == 3:
+            assert [rows[key][f"_f{i}"] for i in range(3)] == fields, key
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 1 << 20])
+def test_unclosed_quote_rejects_its_line_alone(spark, chunk_lines):
+    files = {
+        1: [HEADER, "1,1,x", '2,2,"open', "3,3,y", '4,"",z', "5,5,w"],
+        # The header's quotes do not reach the records.
+        2: ['a,b,"c', "1,1,x", "2,2,y"],
+        # A record that opens a second quote after closing the first, never closed.
+        3: [HEADER, '1,1,"a', 'b",2,"c', "3,3,y"],
+    }
+    checked = U.validate(U.records(_lines(spark, files), chunk_lines), SCHEMA, HEADER)
+    rows = {(r["file_id"], r["line_no"]): r for r in checked.collect()}
+    assert {k for k, r in rows.items() if r["valid"]} == {(1, 2), (1, 4), (1, 5), (1, 6), (3, 4)}
+    assert set(rows) == {(1, n) for n in range(2, 7)} | {(2, 2), (2, 3)} | {(3, 2), (3, 3), (3, 4)}
+    assert "never closed" in rows[(1, 3)]["reason"] and rows[(1, 3)]["record"] == '2,2,"open'
 
 
 def test_validate_keeps_and_quarantines(spark):
-    checked = U.validate(U.records(_lines(spark), 2), SCHEMA, HEADER)
+    checked = U.validate(U.records(_lines(spark, FILES), 2), SCHEMA, HEADER)
     rows = {(r["file_id"], r["line_no"]): r for r in checked.collect()}
     assert rows[(1, 2)]["valid"] and rows[(1, 2)]["b"] == 2.5
     assert rows[(1, 3)]["valid"] and rows[(1, 3)]["c"] == 'say "hi", then go'
@@ -68,38 +84,12 @@ def test_validate_keeps_and_quarantines(spark):
     assert not rows[(2, 2)]["valid"] and "header" in rows[(2, 2)]["reason"]
     assert rows[(4, 2)]["valid"] and rows[(4, 2)]["c"] == "a\nb\nc"
     assert rows[(4, 5)]["valid"] and rows[(4, 5)]["a"] == 8 and rows[(4, 5)]["c"] == "z"
+    assert rows[(5, 2)]["valid"] and rows[(5, 2)]["c"] == 'ar"t'
+    assert rows[(6, 2)]["valid"] and rows[(6, 2)]["c"] == '"' * 20_000
     assert not any(k[0] == 3 for k in rows)
 
 
-def test_infer_types(spark):
-    values = spark.createDataFrame(
-        [(1, 0, "1"), (1, 0, "22"), (1, 1, "3000000000"), (1, 2, "1.5"), (1, 2, "2"), (1, 3, "true"), (1, 4, "x"),
-         (1, 4, "1"), (1, 5, "123456789012345678901")],
-        "file_id long, pos int, v string",
-    )
-    got = {r["pos"]: r["data_type"] for r in U.infer_types(values).collect()}
-    assert got == {0: "int", 1: "bigint", 2: "double", 3: "boolean", 4: "string", 5: "decimal(21,0)"}
-
-
-def test_inferred_types_match_spark_csv_inference(spark, scratch):
-    from tablescope.sources.uploads import FIELD_SPLIT, infer_types
-    from pyspark.sql import functions as F
-
-    # Uploads made up for the test: integers, long integers, decimals, flags, text and gaps.
-    files = {
-        1: ["id,big,x,flag,name,empty", "1,3000000000,1.5,true,a,", "2,4,2,false,b,", "3,,1e3,true,,"],
-        2: ["a,a,,b", "1,x,2,3.5", "2,y,,4"],
-    }
-    rows = [(fid, i + 1, line) for fid, lines in files.items() for i, line in enumerate(lines)]
-    lines = spark.createDataFrame(rows, "file_id long, line_no long, text string")
-    values = lines.where("line_no > 1").select(
-        "file_id", F.posexplode(F.split("text", FIELD_SPLIT, -1)).alias("pos", "v")
-    ).where(F.col("v") != "")
-    got = {(r["file_id"], r["pos"]): r["data_type"] for r in infer_types(values).collect()}
-    for fid, content in files.items():
-        path = f"{scratch}/{fid}.csv"
-        with open(path, "w") as f:
-            f.write("".join(line + "\n" for line in content))
-        inferred = spark.read.csv(path, header=True, inferSchema=True).schema.fields
-        for pos, field in enumerate(inferred):
-            assert got.get((fid, pos), "string") == field.dataType.simpleString(), (fid, pos)
+def test_records_with_many_fields_are_rejected(spark):
+    files = {1: [HEADER, "," * 30_000, "1,1,x"]}
+    rows = {r["line_no"]: r["reason"] for r in U.validate(U.records(_lines(spark, files)), SCHEMA, HEADER).collect()}
+    assert rows == {2: "expected 3 fields, found 30001", 3: None}
