@@ -53,6 +53,8 @@ FEATURES = "_features"
 # Partitions of the rows a model is fitted to; raise it with the size of the training table.
 TRAINING_PARTITIONS = 32
 PREDICTED_INDEX = "_predicted_index"
+LABEL = "_label"
+INPUT = "_input"
 PREDICTED_TEXT = "_predicted_text"
 
 REPORT_SCHEMA = (
@@ -132,13 +134,20 @@ def make_classifier(model_type: str, num_classes: int, train_rows: int, seed: in
     raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
 
 
-def build_pipeline(features: Sequence[str], target: str, labels: list, classifier) -> Pipeline:
-    """Class dictionary, feature vector, classifier, and class index back to label text."""
+def _with_inputs(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the features under the plain names the pipeline reads; their own names may hold dots."""
+    return df.withColumns({f"{INPUT}{i}": quoted(f) for i, f in enumerate(features)})
+
+
+def fit_pipeline(data: DataFrame, features: Sequence[str], target: str, labels: list, classifier) -> PipelineModel:
+    """Fit class dictionary, feature vector, classifier, and class index back to label text."""
     texts = [_label_text(v) for v in labels]
-    indexer = StringIndexerModel.from_labels(texts, inputCol=target, outputCol=LABEL_INDEX, handleInvalid="error")
-    assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
+    indexer = StringIndexerModel.from_labels(texts, inputCol=LABEL, outputCol=LABEL_INDEX, handleInvalid="error")
+    inputs = [f"{INPUT}{i}" for i in range(len(features))]
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep")
     back = IndexToString(inputCol=PREDICTED_INDEX, outputCol=PREDICTED_TEXT, labels=texts)
-    return Pipeline(stages=[indexer, assembler, classifier, back])
+    named = _with_inputs(data, features).withColumn(LABEL, quoted(target))
+    return Pipeline(stages=[indexer, assembler, classifier, back]).fit(named.select(LABEL, *inputs))
 
 
 def predict(
@@ -152,7 +161,7 @@ def predict(
 
     ``df`` needs the feature columns only; a label column is not required.
     """
-    scored = model.transform(df)
+    scored = model.transform(_with_inputs(df, features))
     complete = complete_predicate(df, features)
     value = F.when(complete, F.col(PREDICTED_TEXT).cast(target_type))
     drop = [c for c in scored.columns if c.startswith("_") and c not in df.columns]
@@ -174,9 +183,9 @@ def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[t
     if isinstance(stage, (RandomForestClassificationModel, GBTClassificationModel)):
         values = stage.featureImportances.toArray().tolist()
     elif isinstance(stage, OneVsRestModel):
-        per_class = [m.featureImportances.toArray() for m in stage.models]
         if not all(hasattr(m, "featureImportances") for m in stage.models):
             return None
+        per_class = [m.featureImportances.toArray() for m in stage.models]
         values = (sum(per_class) / len(per_class)).tolist()
     else:
         return None
@@ -342,9 +351,8 @@ def fit_and_report(
     spark = prepared.train.sparkSession
     features, target = prepared.features, prepared.target
     classifier = make_classifier(model_type, len(prepared.labels), prepared.train_rows, seed, **params)
-    pipeline = build_pipeline(features, target, prepared.labels, classifier)
     started = time.perf_counter()
-    model = pipeline.fit(prepared.train)
+    model = fit_pipeline(prepared.train, features, target, prepared.labels, classifier)
     train_seconds = time.perf_counter() - started
     if model_path:
         save_model(model, model_path, replace=replace_model)
@@ -443,7 +451,7 @@ def fit_full(
         n = data.count()
         labels = class_labels(data, target)
         classifier = make_classifier(model_type, len(labels), n, seed, **params)
-        return build_pipeline(features, target, labels, classifier).fit(data)
+        return fit_pipeline(data, features, target, labels, classifier)
     finally:
         data.unpersist()
 
@@ -454,7 +462,7 @@ def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str
     try:
         labels = class_labels(data, target)
         classifier = make_classifier(model_type, len(labels), data.count(), seed, **params)
-        return build_pipeline(features, target, labels, classifier).fit(data)
+        return fit_pipeline(data, features, target, labels, classifier)
     finally:
         data.unpersist()
 

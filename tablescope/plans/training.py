@@ -8,13 +8,15 @@ holdout confusion matrix and the feature importances next to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.operators import models as ML
 from tablescope.operators.models import TrainResult
-from tablescope.plans import tables
+from tablescope.plans import stored, tables
 from tablescope.session import output_path, path_exists
 
 MULTICLASS_TARGET = "loan_period_days"
@@ -36,15 +38,29 @@ def _write_side_outputs(result: TrainResult, path: str) -> None:
     result.importance.write.mode("overwrite").parquet(f"{path}-importance")
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str, job: Callable, output: str) -> DataFrame:
+    """A side output of model ``name``; ``job`` trains it first if it is missing or ``loans`` has changed."""
+    path = model_path(spark, data_dir, name)
+    if not stored.is_current(spark, path, data_dir, "loans"):
+        job(spark, data_dir)
+    return spark.read.parquet(f"{path}-{output}")
+
+
 def overdue_forest(spark: SparkSession, data_dir: str, **params) -> TrainResult:
-    """Fit, save and evaluate the default overdue forest; write its side outputs."""
+    """Fit, save and evaluate the default overdue forest; write its side outputs and holdout predictions."""
     path = model_path(spark, data_dir, "overdue_forest")
-    result = ML.train_and_evaluate(
-        tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True, **params,
-    )
-    _write_side_outputs(result, path)
-    return result
+
+    def job() -> TrainResult:
+        result = ML.train_and_evaluate(
+            tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest",
+            0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True, **params,
+        )
+        _write_side_outputs(result, path)
+        holdout = result.predictions.select("loan_id", "is_overdue", "prediction").dropDuplicates(["loan_id"])
+        holdout.write.mode("overwrite").parquet(f"{path}-holdout")
+        return result
+
+    return stored.run_noted(spark, path, data_dir, "loans", job)
 
 
 def train_random_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +127,16 @@ def test_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_boosting(spark: SparkSession, data_dir: str) -> TrainResult:
     """Boosted trees on the three loan periods (one binary model per class), saved with side outputs."""
     path = model_path(spark, data_dir, "period_boosting")
-    result = ML.train_and_evaluate(
-        tables.loans(spark, data_dir), MULTICLASS_FEATURES, MULTICLASS_TARGET, "gradient_boosting",
-        0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True,
-    )
-    _write_side_outputs(result, path)
-    return result
+
+    def job() -> TrainResult:
+        result = ML.train_and_evaluate(
+            tables.loans(spark, data_dir), MULTICLASS_FEATURES, MULTICLASS_TARGET, "gradient_boosting",
+            0.2, tables.SEED, key=tables.LOAN_KEY, model_path=path, replace_model=True,
+        )
+        _write_side_outputs(result, path)
+        return result
+
+    return stored.run_noted(spark, path, data_dir, "loans", job)
 
 
 def train_multiclass_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +146,13 @@ def train_multiclass_gradient_boosting(spark: SparkSession, data_dir: str) -> Da
 
 def multiclass_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """3 x 3 true-against-predicted counts on the three-class job's holdout."""
-    return multiclass_boosting(spark, data_dir).confusion
+    cells = _stored(spark, data_dir, "period_boosting", multiclass_boosting, "confusion")
+    return cells.orderBy("true_label", "predicted_label")
 
 
 def multiclass_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature importance of the three-class model, averaged over its per-class models."""
-    return multiclass_boosting(spark, data_dir).importance
+    return _stored(spark, data_dir, "period_boosting", multiclass_boosting, "importance").orderBy("importance", "feature")
 
 
 def train_genre_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,22 +176,27 @@ def train_with_sample_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct holdout loan with its stored label and the default forest's prediction."""
-    result = overdue_forest(spark, data_dir)
-    return result.predictions.select("loan_id", "is_overdue", "prediction").dropDuplicates(["loan_id"])
+    return _stored(spark, data_dir, "overdue_forest", overdue_forest, "holdout")
 
 
 def training_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted counts on the default forest's holdout, zeros included."""
-    return overdue_forest(spark, data_dir).confusion
+    cells = _stored(spark, data_dir, "overdue_forest", overdue_forest, "confusion")
+    return cells.orderBy("true_label", "predicted_label")
 
 
 def training_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature in the default forest, ascending."""
-    return overdue_forest(spark, data_dir).importance
+    return _stored(spark, data_dir, "overdue_forest", overdue_forest, "importance").orderBy("importance", "feature")
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the default forest, save over the stored one, reload it, and compare predictions."""
+    """Fit the default forest, save it over an older model, reload it, and compare predictions.
+
+    If no older model is stored yet, a small one of a single tree is saved first.
+    """
+    if not path_exists(spark, model_path(spark, data_dir, "overdue_forest")):
+        overdue_forest(spark, data_dir, num_trees=1)
     result = overdue_forest(spark, data_dir)
     reloaded = ML.load_pipeline(model_path(spark, data_dir, "overdue_forest"))
     test = result.predictions.select("loan_id", *tables.OVERDUE_FEATURES, F.col("prediction").alias("prediction_before"))

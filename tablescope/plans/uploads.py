@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import models as ML
 from tablescope.operators import profile as P
-from tablescope.plans import tables
+from tablescope.plans import stored, tables
 from tablescope.plans.training import REPORT_COLUMNS, model_path
 from tablescope.session import output_path
 from tablescope.sources import uploads as U
@@ -104,10 +104,21 @@ def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return output_path(spark, data_dir, "ingest/loans"), output_path(spark, data_dir, "ingest/quarantine")
 
 
+def ingested(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The written ``(loans, quarantine)`` tables; ingest runs first if the uploads have changed since."""
+    good_path, bad_path = _paths(spark, data_dir)
+    if not stored.is_current(spark, good_path, data_dir, "loan_uploads"):
+        return ingest(spark, data_dir)
+    return read_ingested(spark, good_path, INGEST_COLUMNS), read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
+
+
 def ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Run the ingest of all uploads; return the written ``(loans, quarantine)`` tables."""
     good_path, bad_path = _paths(spark, data_dir)
-    write_ingest(tables.loan_uploads(spark, data_dir), good_path, bad_path, replace_all=True)
+    lines = tables.loan_uploads(spark, data_dir)
+    stored.run_noted(
+        spark, good_path, data_dir, "loan_uploads", lambda: write_ingest(lines, good_path, bad_path, replace_all=True)
+    )
     return read_ingested(spark, good_path, INGEST_COLUMNS), read_ingested(spark, bad_path, QUARANTINE_COLUMNS)
 
 
@@ -118,17 +129,16 @@ def ingest_loan_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_upload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records ingest rejects, with their upload, first line, raw text and reason."""
-    return ingest(spark, data_dir)[1]
+    return ingested(spark, data_dir)[1]
 
 
 def upload_file_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload: header accepted, records, kept, quarantined, and kept columns with gaps.
 
-    A report over the ingest run: ingest is run (it is idempotent), then the
-    written tables are counted per upload. Uploads with no records still get
+    A report over the tables that ingest wrote, counted per upload. Uploads with no records still get
     a row, from their first line.
     """
-    good, bad = ingest(spark, data_dir)
+    good, bad = ingested(spark, data_dir)
     lines = tables.loan_uploads(spark, data_dir)
     kept = good.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("valid_records"),
@@ -171,13 +181,13 @@ def upload_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of the 13 columns over every valid record of every upload."""
-    good, _ = ingest(spark, data_dir)
+    good, _ = ingested(spark, data_dir)
     return P.profile(good.select(*UPLOAD_COLUMNS)).drop("nullable")
 
 
 def upload_and_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default forest trained on the valid upload records (split keyed on upload and line)."""
-    good, _ = ingest(spark, data_dir)
+    good, _ = ingested(spark, data_dir)
     result = ML.train_and_evaluate(
         good, tables.OVERDUE_FEATURES, tables.TARGET, "random_forest", 0.2, tables.SEED,
         key=["file_id", "line_no"], model_path=model_path(spark, data_dir, "upload_forest"), replace_model=True,
@@ -204,7 +214,7 @@ def upload_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads it appears in. The count is a map-side combined aggregate, so a
     record repeated very many times does not land in one task.
     """
-    good, _ = ingest(spark, data_dir)
+    good, _ = ingested(spark, data_dir)
     return (
         good.groupBy(*UPLOAD_COLUMNS)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"), F.countDistinct("file_id").cast("bigint").alias("uploads"))

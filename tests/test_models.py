@@ -46,10 +46,9 @@ def test_train_and_evaluate_and_reload(spark, rule_table, model_type, scratch):
         assert [x["importance"] for x in importance] == sorted(x["importance"] for x in importance)
     reloaded = ML.load_pipeline(path)
     unlabelled = rule_table.drop("y")
-    before = result.model.transform(rule_table).select("k", ML.PREDICTED_TEXT)
-    after = reloaded.transform(unlabelled).select("k", ML.PREDICTED_TEXT)
-    assert before.exceptAll(after).count() == 0
+    before = ML.predict(result.model, rule_table, ["a", "b", "c"], T.IntegerType()).select("k", "prediction")
     scored = ML.predict(reloaded, unlabelled, ["a", "b", "c"], T.IntegerType())
+    assert before.exceptAll(scored.select("k", "prediction")).count() == 0
     assert scored.where(F.col("a").isNull() & F.col("prediction").isNotNull()).count() == 0
     assert scored.where(F.col("a").isNotNull() & F.col("prediction").isNull()).count() == 0
 
@@ -102,3 +101,15 @@ def test_named_fits_and_encode_labels(spark, rule_table):
     nums = spark.createDataFrame([(10,), (2,), (None,), (1,)], "y int")
     got = [(r["y"], r["label_index"]) for r in ML.encode_labels(nums, "y").collect()]
     assert sorted(got, key=str) == sorted([(10, 2), (2, 1), (None, None), (1, 0)], key=str)
+
+
+def test_feature_and_target_names_may_hold_dots(spark, rule_table, scratch):
+    dotted = rule_table.select("k", F.col("a").alias("reader.a"), F.col("b").alias("b"), F.col("y").alias("is.late"))
+    features, path = ["reader.a", "b"], f"{scratch}/model"
+    result = ML.train_and_evaluate(
+        dotted, features, "is.late", "random_forest", key=["k"], model_path=path, num_trees=5
+    )
+    assert [r["feature"] for r in result.importance.orderBy("feature").collect()] == sorted(features)
+    scored = ML.predict(ML.load_pipeline(path), dotted.drop("is.late"), features, T.IntegerType())
+    assert scored.columns == ["k", "reader.a", "b", "prediction"]
+    assert {r["prediction"] for r in scored.select("prediction").distinct().collect()} <= {0, 1, None}
