@@ -30,6 +30,8 @@ MIN_DOCS = 30
 # Frequencies are whole numbers out of SCALE; SMOOTHING is added to every count.
 SCALE, SMOOTHING = 1_000_000_000, 5
 TOP_TERMS = 50
+# The sources of all languages are sent to every executor up to this number, and joined beyond it.
+SENT_SOURCES = 100_000
 # Terms of one block, and columns of one factor of a product.
 BLOCK_TERMS, BLOCK_COLUMNS = 256, 1024
 SLICE_BYTES = 8 << 20
@@ -171,10 +173,13 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     groups = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "size"))).alias("groups"))
     langs = kept.groupBy("lang").agg(F.count("term").alias("n_terms"), F.sum("total").alias("lang_size")).join(groups, "lang").checkpoint()
 
+    if (langs.select(F.sum(F.size("groups"))).first()[0] or 0) <= SENT_SOURCES:
+        langs = F.broadcast(langs)
+
     n_blocks = F.ceil(F.col("n_terms") / BLOCK_TERMS)
     blocks = (
         kept.where("term is not null")
-        .join(langs.select("lang", "n_terms"), "lang")
+        .join(langs, "lang")
         .groupBy("lang", F.pmod(F.xxhash64("term"), n_blocks).alias("block"))
         .agg(F.collect_list("counts").alias("terms"))
         .join(langs, "lang")
