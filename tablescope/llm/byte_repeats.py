@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.llm.columnar import BYTE_VALUES, Texts, mix, text_slices
-from tablescope.llm.repeats import Units, covered, repeated_ranges
+from tablescope.llm.repeats import Units, covered, numbered, repeated_ranges
 from tablescope.sources.tables import read_table
 
 LENGTH = 100
@@ -74,10 +74,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
 
     Earlier means in a document with a smaller id, or before in the same one; strings may
     overlap and are judged on the input. ``kept`` holds the remaining bytes of the text's UTF-8
-    form, ``n_spans`` counts the removed stretches. A null text is empty. Ids are expected to be
-    unique and not null.
+    form, ``n_spans`` counts the removed stretches. A null text is empty. Every row is
+    a document of its own; those without an id come first, and of rows that repeat an id one counts
+    as earlier than the other.
     """
-    source = docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text")
+    source = numbered(docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text"))
     ranges = repeated_ranges(source, byte_units, [smallest_ranks(n) for n in RANKED_LENGTHS if n < length], length, every=False)
 
     def run(batches):
@@ -95,7 +96,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                 ids = batch.column(0).slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return source.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, SCHEMA)
+    return source.join(ranges, "row", "left").select("doc_id", "text", "ranges").mapInArrow(run, SCHEMA)
 
 
 def document_byte_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.columnar import RangeHash, Texts, concatenated_ranges, mix, signed, text_slices
+from tablescope.session import shared_dir
 
 
 @dataclass
@@ -44,9 +45,9 @@ def single_windows(units: Units, size: int, windows: np.ndarray) -> tuple[np.nda
     return windows, RangeHash(units.hashes ^ (units.hashes >> np.uint64(9)), salt=1).of(windows, windows + size)
 
 
-CELLS = "anchor bigint, body bigint, doc_id bigint, first int, last int, copies bigint"
+CELLS = "anchor bigint, body bigint, row bigint, first int, last int, copies bigint"
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-_NAMES = ["anchor", "body", "doc_id", "first", "last", "copies"]
+_NAMES = ["anchor", "body", "row", "first", "last", "copies"]
 # Copies of a row that its task has already settled.
 SETTLED = 0
 
@@ -55,16 +56,16 @@ def _merged(cells: list[np.ndarray], settled: list[np.ndarray]) -> pa.RecordBatc
     """One row per different cell, and one per stretch of windows that are known to repeat.
 
     ``cells`` are anchors, bodies, ids, first and last windows; ``settled`` ids, first and last.
-    Of equal cells, the first one by id and place is sent, the others are settled.
+    Of equal cells, the first one by row and place is sent, the others are settled.
     """
     order = np.lexsort((cells[3], cells[2], cells[1], cells[0]))
-    anchor, body, doc_id, first, last = (x[order] for x in cells)
+    anchor, body, row, first, last = (x[order] for x in cells)
     leads = np.ones(len(anchor), dtype=bool)
     leads[1:] = (anchor[1:] != anchor[:-1]) | (body[1:] != body[:-1])
     at = np.flatnonzero(leads)
     copies = np.diff(np.append(at, len(anchor)))
 
-    known, low, high = (np.concatenate([x[~leads], y]) for x, y in zip((doc_id, first, last), settled, strict=True))
+    known, low, high = (np.concatenate([x[~leads], y]) for x, y in zip((row, first, last), settled, strict=True))
     order = np.lexsort((low, known))
     known, low, high = known[order], low[order], high[order]
     opens = np.ones(len(known), dtype=bool)
@@ -76,7 +77,7 @@ def _merged(cells: list[np.ndarray], settled: list[np.ndarray]) -> pa.RecordBatc
     columns = [
         np.concatenate([signed(anchor[at]), signed(own)]),
         np.concatenate([signed(body[at]), np.zeros(len(begins), np.int64)]),
-        np.concatenate([doc_id[at], known]),
+        np.concatenate([row[at], known]),
         np.concatenate([first[at], low]),
         np.concatenate([last[at], high]),
         np.concatenate([copies, np.full(len(begins), SETTLED)]),
@@ -84,10 +85,6 @@ def _merged(cells: list[np.ndarray], settled: list[np.ndarray]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, _KINDS, strict=True)], _NAMES)
 
 
-def _ids(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(np.int64)
-
-
 def _flat(ranges: pa.Array, name: str) -> np.ndarray:
     return ranges.flatten().field(name).to_numpy(zero_copy_only=False)
 
@@ -109,7 +106,7 @@ def _cells(docs: DataFrame, units_of: Callable[[Texts], Units], anchors: Anchors
             if later:
                 batch = batch.filter(pc.is_valid(batch.column(2)))
             cells, settled = [[np.zeros(0, np.uint64)] * 2 + [np.zeros(0, np.int64)] * 3], [[np.zeros(0, np.int64)] * 3]
-            ids = _ids(batch.column(0))
+            ids = batch.column(0).to_numpy()
             for texts in text_slices(batch.column(1)):
                 units = units_of(texts)
                 own = ids[texts.first_row : texts.first_row + len(texts)]
@@ -127,7 +124,7 @@ def _cells(docs: DataFrame, units_of: Callable[[Texts], Units], anchors: Anchors
                     continue
                 place, name = anchors(units, size, windows)
                 new = np.ones(len(windows), dtype=bool)
-                new[1:] = (place[1:] != place[:-1]) | (windows[1:] != windows[:-1] + 1)
+                new[1:] = (place[1:] != place[:-1]) | (name[1:] != name[:-1]) | (windows[1:] != windows[:-1] + 1)
                 first = np.flatnonzero(new)
                 last = np.append(first[1:], len(windows)) - 1
                 body = RangeHash(units.hashes).of(windows[first], windows[last] + size)
@@ -139,24 +136,36 @@ def _cells(docs: DataFrame, units_of: Callable[[Texts], Units], anchors: Anchors
     return docs.mapInArrow(run, CELLS)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` with a ``row`` that no other row has, in the order of ids.
+
+    Unique ids serve as they are. Otherwise rows are sorted, numbered and written out, so that
+    a repeated task cannot number them in another way; rows without an id come first.
+    """
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").head(1):
+        return docs.withColumn("row", F.col("doc_id"))
+    shared_dir(docs.sparkSession)
+    return docs.orderBy("doc_id", F.xxhash64("text")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+
+
 def repeated_ranges(docs: DataFrame, units_of: Callable[[Texts], Units], steps: list[Anchors], size: int, every: bool) -> DataFrame:
-    """``doc_id`` and ``ranges``: first and last start of repeated windows of ``size`` units.
+    """``row`` and ``ranges``: first and last start of repeated windows of ``size`` units.
 
-    Takes ``doc_id`` and ``text``. With ``every``, all occurrences of a repeated window count,
-    otherwise only those after the first by id and place. Ranges may overlap or touch.
+    Takes ``row``, a number of each row from :func:`numbered`, and ``text``. With ``every``, all occurrences of a repeated window count,
+    otherwise only those after the first by row and place. Ranges may overlap or touch.
     """
     cell, anchor = Window.partitionBy("anchor", "body"), Window.partitionBy("anchor")
-    place = F.row_number().over(cell.orderBy("doc_id", "first"))
+    place = F.row_number().over(cell.orderBy("row", "first"))
     ranges = None
     for anchors in [*steps, single_windows]:
         # The texts are joined alike in each step and after the last, so that Spark moves them once.
-        source = docs if ranges is None else docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
+        source = docs.select("row", "text") if ranges is None else docs.join(ranges, "row", "left").select("row", "text", "ranges")
         found = _cells(source, units_of, anchors, size).select("*", place.alias("place"), F.sum("copies").over(cell).alias("equal"))
         found = found.select("*", (F.min("body").over(anchor) < F.max("body").over(anchor)).alias("mixed"))
         repeat = F.expr(f"{'equal' if every else 'place'} > 1 or copies = {SETTLED}")
         more = F.expr("mixed and place = 1") if anchors is not single_windows else F.lit(False)
-        found = found.select("doc_id", "first", "last", repeat.alias("repeat"), more.alias("open")).where("repeat or open")
-        ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "repeat", "open")).alias("ranges"))
+        found = found.select("row", "first", "last", repeat.alias("repeat"), more.alias("open")).where("repeat or open")
+        ranges = found.groupBy("row").agg(F.collect_list(F.struct("first", "last", "repeat", "open")).alias("ranges"))
     return ranges
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.llm.columnar import RangeHash, Texts, find_words, mix, text_slices, word_hashes
-from tablescope.llm.repeats import Units, covered, repeated_ranges
+from tablescope.llm.repeats import Units, covered, numbered, repeated_ranges
 from tablescope.sources.tables import read_table
 
 LENGTH = 35
@@ -138,10 +138,10 @@ def drop_repeated_words(docs: DataFrame, length: int = LENGTH, id_col: str = "do
 
     All occurrences go, in other documents or the same one; runs may overlap and are judged on
     the input. Words are separated by white space and compared unchanged. ``kept`` holds the
-    remaining words joined by one space. A null text has no words. Ids are expected to be
-    unique and not null.
+    remaining words joined by one space. A null text has no words. Ids may be null or
+    repeated: every row is a document of its own.
     """
-    source = docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text")
+    source = numbered(docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text"))
     ranges = repeated_ranges(source, word_units, [highest_borders], length, every=True)
 
     def run(batches):
@@ -165,7 +165,7 @@ def drop_repeated_words(docs: DataFrame, length: int = LENGTH, id_col: str = "do
                 ids = batch.column(0).slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, *columns], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    return source.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(run, SCHEMA)
+    return source.join(ranges, "row", "left").select("doc_id", "text", "ranges").mapInArrow(run, SCHEMA)
 
 
 def document_word_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,40 @@ def test_repeated_bytes(docs, rows):
         assert tuple(got[i]) == (i, len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept)
 
 
+@pytest.fixture(scope="module")
+def repetitive():
+    """Texts of three words, long texts, and rows that repeat ids, texts or have no id."""
+    rng = random.Random(3)
+    rows = [(2**53 + i, " ".join(rng.choices(["a", "bb", "ccc"], [8, 1, 1], k=rng.randint(30, 260)))) for i in range(400)]
+    long = " ".join(f"{i}" for i in range(400_000))
+    return [*rows, *rows[:30], (rows[0][0], "x " * 80), (None, rows[1][1]), (None, "y " * 80), (5, long), (6, "start " + long)]
+
+
+def test_repeated_words_of_repetitive_rows(spark, repetitive):
+    words = [text.split() for _, text in repetitive]
+    seen = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
+    want = Counter()
+    for (i, text), w in zip(repetitive, words, strict=True):
+        gone = {k + j for k in range(len(w) - 34) if seen[tuple(w[k : k + 35])] > 1 for j in range(35)}
+        want[i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)] += 1
+    docs = spark.createDataFrame(repetitive, "doc_id long, text string").repartition(5)
+    assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept) for r in drop_repeated_words(docs).collect()) == want
+
+
+def test_repeated_bytes_of_repetitive_rows(spark, repetitive):
+    """Rows that share an id are equal or have nothing in common, so their order does not matter."""
+    seen, want = set(), Counter()
+    for i, text in sorted(repetitive, key=lambda r: r[0] or 0):
+        gone = bytearray(len(text))
+        for k in range(len(text) - 99):
+            if text[k : k + 100] in seen:
+                gone[k : k + 100] = b"\1" * 100
+            seen.add(text[k : k + 100])
+        want[i, len(text), sum(gone), "".join(c for c, g in zip(text, gone, strict=True) if not g)] += 1
+    docs = spark.createDataFrame(repetitive, "doc_id long, text string").repartition(5)
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.kept.decode()) for r in drop_repeated_bytes(docs).collect()) == want
+
+
 @pytest.mark.parametrize("job", [exact_copies, near_duplicates, drop_repeated_words, drop_repeated_bytes, drop_exact_copies, drop_near_duplicates])
 def test_empty_table(none, job):
     assert job(none).count() == 0
