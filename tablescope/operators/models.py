@@ -13,6 +13,7 @@ feature importances as side outputs.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,8 +51,9 @@ MODEL_NAMES = {
 
 LABEL_INDEX = "_label_index"
 FEATURES = "_features"
-# Partitions of the rows a model is fitted to; raise it with the size of the training table.
-TRAINING_PARTITIONS = 32
+# Training rows of one partition: few, so that all cores work on a small table. Beyond
+# MANY_PARTITIONS more tasks would cost more than they save, and partitions grow up to LARGE_ROWS.
+SMALL_ROWS, MANY_PARTITIONS, LARGE_ROWS = 25_000, 4_000, 1_000_000
 PREDICTED_INDEX = "_predicted_index"
 LABEL = "_label"
 INPUT = "_input"
@@ -221,12 +223,19 @@ class TrainResult:
     labels: list
 
 
-def spread(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """Deal training rows out by their values, into the same partitions on any cluster.
+def training_partitions(rows: int) -> int:
+    """Partitions for so many training rows; the same on any cluster."""
+    return max(min(math.ceil(rows / SMALL_ROWS), MANY_PARTITIONS), math.ceil(rows / LARGE_ROWS), 1)
 
-    Learners draw their samples by partition, so a fit depends on the rows and the seed only.
+
+def spread(df: DataFrame, rows: int, partitions: int | None = None) -> DataFrame:
+    """Deal about ``rows`` training rows out by their values, into the same partitions on any cluster.
+
+    Learners draw their samples by partition and place, so with sorted partitions a fit depends
+    on the rows and the seed only.
     """
-    return df.repartition(partitions, *[quoted(c) for c in df.columns])
+    columns = [quoted(c) for c in df.columns]
+    return df.repartition(partitions or training_partitions(rows), *columns).sortWithinPartitions(*columns)
 
 
 @dataclass
@@ -256,11 +265,13 @@ def prepare_training(
     seed: int = 42,
     key: Sequence[str] | None = None,
     max_rows: int | None = None,
+    partitions: int | None = None,
 ) -> PreparedData:
     """Steps 1-4 of :func:`train_and_evaluate`: complete rows, classes, optional cap, split.
 
     The training rows are persisted (memory, spilling to disk); if an
-    executor is lost its blocks are recomputed from the scan. Call
+    executor is lost its blocks are recomputed from the scan. Their number of
+    partitions follows from the row count unless ``partitions`` is given. Call
     :meth:`PreparedData.release` when done.
     """
     features = list(features)
@@ -283,7 +294,7 @@ def prepare_training(
         # Without a cap, the split's key count already counted every complete row.
         total_rows = subset.rows
     in_test = subset.predicate()
-    train = spread(data.where(~in_test)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(data.where(~in_test), subset.rows, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = train.count()
     return PreparedData(
         features=features,
@@ -323,7 +334,7 @@ def prepare_holdouts(
     total_rows = data.count()
     for subset in subsets:
         in_test = subset.predicate()
-        train = spread(data.where(~in_test)).persist(StorageLevel.MEMORY_AND_DISK)
+        train = spread(data.where(~in_test), total_rows).persist(StorageLevel.MEMORY_AND_DISK)
         yield PreparedData(
             features=features,
             target=target,
@@ -406,6 +417,7 @@ def train_and_evaluate(
     max_rows: int | None = None,
     model_path: str | None = None,
     replace_model: bool = False,
+    partitions: int | None = None,
     **params,
 ) -> TrainResult:
     """Train one classifier and report on a holdout.
@@ -423,7 +435,7 @@ def train_and_evaluate(
     """
     if model_type not in MODEL_NAMES:
         raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
-    prepared = prepare_training(df, features, target, test_size, seed, key, max_rows)
+    prepared = prepare_training(df, features, target, test_size, seed, key, max_rows, partitions)
     try:
         return fit_and_report(prepared, model_type, seed, model_path, replace_model, **params)
     finally:
@@ -446,9 +458,9 @@ def fit_full(
     """Fit on every complete row, without a holdout (for inspecting a model's parameters)."""
     features = list(features)
     data = df.select(*[quoted(c) for c in features + [target]]).where(complete_predicate(df, features + [target]))
-    data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
+    n = data.count()
+    data = spread(data, n).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = data.count()
         labels = class_labels(data, target)
         classifier = make_classifier(model_type, len(labels), n, seed, **params)
         return fit_pipeline(data, features, target, labels, classifier)
@@ -458,10 +470,12 @@ def fit_full(
 
 def _fit(train: DataFrame, features: Sequence[str], target: str, model_type: str, seed: int, **params) -> PipelineModel:
     features = list(features)
-    data = spread(train.where(complete_predicate(train, features + [target]))).persist(StorageLevel.MEMORY_AND_DISK)
+    data = train.where(complete_predicate(train, features + [target]))
+    rows = data.count()
+    data = spread(data, rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = class_labels(data, target)
-        classifier = make_classifier(model_type, len(labels), data.count(), seed, **params)
+        classifier = make_classifier(model_type, len(labels), rows, seed, **params)
         return fit_pipeline(data, features, target, labels, classifier)
     finally:
         data.unpersist()

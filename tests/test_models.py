@@ -113,3 +113,20 @@ def test_feature_and_target_names_may_hold_dots(spark, rule_table, scratch):
     scored = ML.predict(ML.load_pipeline(path), dotted.drop("is.late"), features, T.IntegerType())
     assert scored.columns == ["k", "reader.a", "b", "prediction"]
     assert {r["prediction"] for r in scored.select("prediction").distinct().collect()} <= {0, 1, None}
+
+
+def test_partitions_follow_the_row_count():
+    counts = [ML.training_partitions(n) for n in (0, 25_000, 200_000, 10**8, 10**9, 10**11)]
+    assert counts == sorted(counts) and counts[:3] == [1, 1, 8] and counts[-1] == 10**5
+
+
+def test_a_fit_does_not_depend_on_how_its_input_is_split(spark, rule_table):
+    """More rows than one partition takes, dealt out as clusters of different sizes would."""
+    big = rule_table.crossJoin(spark.range(10).withColumnRenamed("id", "copy")).select("k", "a", "b", F.col("copy").alias("c"), "y")
+    scores = []
+    for cores in (1, 3, 16):
+        spark.conf.set("spark.sql.shuffle.partitions", str(cores))
+        result = ML.train_and_evaluate(big.repartition(cores), ["a", "b", "c"], "y", key=["k", "c"], num_trees=5)
+        scores.append({(r["k"], r["c"]): r["prediction"] for r in result.predictions.collect()})
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert scores[0] == scores[1] == scores[2] and len(set(scores[0].values())) == 2
