@@ -26,8 +26,6 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
-    OneVsRest,
-    OneVsRestModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -37,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.missing import pct_half_up
+from tablescope.operators.boosting import SoftmaxBoostingClassifier, SoftmaxBoostingModel
 from tablescope.operators.columns import complete_predicate
 from tablescope.operators.metrics import class_labels
 from tablescope.operators.profile import quoted
@@ -84,7 +83,7 @@ def make_classifier(model_type: str, num_classes: int, train_rows: int, seed: in
     * ``logistic_regression``: L2 with C = 1 on unscaled features, i.e.
       ``regParam = 1 / train_rows``; at most 1,000 iterations.
     * ``gradient_boosting``: 100 rounds of depth-3 trees, step 0.1, log
-      loss; one binary model per class when there are 3 or more classes.
+      loss; one tree per class and round when there are 3 or more classes.
     """
     common = {"featuresCol": FEATURES, "labelCol": LABEL_INDEX, "predictionCol": PREDICTED_INDEX}
     if model_type == "random_forest":
@@ -109,10 +108,14 @@ def make_classifier(model_type: str, num_classes: int, train_rows: int, seed: in
             **common,
         )
     if model_type == "gradient_boosting":
-        gbt = GBTClassifier(
-            maxIter=params.get("num_rounds", 100),
-            maxDepth=params.get("max_depth", 3),
-            stepSize=params.get("step_size", 0.1),
+        size = {
+            "maxIter": params.get("num_rounds", 100),
+            "maxDepth": params.get("max_depth", 3),
+            "stepSize": params.get("step_size", 0.1),
+        }
+        if num_classes > 2:
+            return SoftmaxBoostingClassifier(numClasses=num_classes, **size, **common)
+        return GBTClassifier(
             lossType="logistic",
             seed=seed,
             # Node-id caching pays off for deep trees (the forest) but doubles
@@ -120,18 +123,8 @@ def make_classifier(model_type: str, num_classes: int, train_rows: int, seed: in
             # lineage of the running predictions short.
             cacheNodeIds=False,
             checkpointInterval=10,
-            featuresCol=FEATURES,
-            labelCol=LABEL_INDEX,
-        )
-        if num_classes <= 2:
-            gbt.setPredictionCol(PREDICTED_INDEX)
-            return gbt
-        return OneVsRest(
-            classifier=gbt,
-            featuresCol=FEATURES,
-            labelCol=LABEL_INDEX,
-            predictionCol=PREDICTED_INDEX,
-            parallelism=min(num_classes, 4),
+            **size,
+            **common,
         )
     raise ValueError(f"unknown model type {model_type!r}; expected one of {sorted(MODEL_NAMES)}")
 
@@ -176,19 +169,12 @@ def classifier_stage(model: PipelineModel):
 
 
 def feature_importances(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, float]] | None:
-    """Impurity importances per feature, or ``None`` for a model without them (logistic).
-
-    For one binary model per class, a feature's importance is the mean over
-    those models, so the values still sum to 1.
-    """
+    """Importances per feature, which sum to 1, or ``None`` for a model without them (logistic)."""
     stage = classifier_stage(model)
     if isinstance(stage, (RandomForestClassificationModel, GBTClassificationModel)):
         values = stage.featureImportances.toArray().tolist()
-    elif isinstance(stage, OneVsRestModel):
-        if not all(hasattr(m, "featureImportances") for m in stage.models):
-            return None
-        per_class = [m.featureImportances.toArray() for m in stage.models]
-        values = (sum(per_class) / len(per_class)).tolist()
+    elif isinstance(stage, SoftmaxBoostingModel):
+        values = stage.feature_importances
     else:
         return None
     return [(f, float(v)) for f, v in zip(features, values)]
@@ -500,7 +486,7 @@ def fit_gradient_boosting(
     train: DataFrame, features: Sequence[str], target: str, num_rounds: int = 100, max_depth: int = 3,
     seed: int = 42,
 ) -> PipelineModel:
-    """Gradient-boosted trees, step 0.1; one binary model per class for 3 or more classes."""
+    """Gradient-boosted trees, step 0.1; for 3 or more classes on the softmax loss."""
     return _fit(train, features, target, "gradient_boosting", seed, num_rounds=num_rounds, max_depth=max_depth)
 
 

@@ -1,9 +1,12 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.operators import models as ML
+from tablescope.sources.models import save_model
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +85,38 @@ def test_multiclass_boosting_and_class_only_in_test(spark):
     assert result.report.first()["accuracy_pct"] > 90
 
 
+def test_boosting_of_several_classes(spark, scratch):
+    """Probabilities add up, a stored model predicts alike, and one model is no worse than one per class."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 3))
+    y = np.where(rng.random(3000) < 0.1, rng.integers(0, 3, 3000), np.where(x[:, 0] * x[:, 1] > 0, 0, np.where(x[:, 2] > 0.3, 1, 2)))
+    rows = [(i, *map(float, v), 1.0, "abc"[c]) for i, (v, c) in enumerate(zip(x, y, strict=True))]
+    df = spark.createDataFrame(rows, "k long, a double, b double, c double, same double, y string")
+    train, test = df.where("k < 2400"), df.where("k >= 2400")
+    features = ["a", "b", "c", "same"]
+    model = ML.fit_gradient_boosting(train, features, "y", num_rounds=12)
+    again = ML.fit_gradient_boosting(train.repartition(7), features, "y", num_rounds=12)
+    importance = dict(ML.feature_importances(model, features))
+    assert importance["same"] == 0 and sum(importance.values()) == pytest.approx(1)
+    assert importance == dict(ML.feature_importances(again, features))
+
+    save_model(model, f"{scratch}/model")
+    loaded = ML.load_pipeline(f"{scratch}/model")
+    named = test.select("y", *[F.col(f).alias(f"_input{i}") for i, f in enumerate(features)])
+    found = loaded.transform(named.withColumnRenamed("y", "_label")).select("probability", "_predicted_text").collect()
+    assert all(sum(r.probability) == pytest.approx(1) and len(r.probability) == 3 for r in found)
+    assert all(r._predicted_text == "abc"[int(np.argmax(r.probability))] for r in found)
+
+    def accuracy(scored, column):
+        return scored.where(f"y = {column}").count() / test.count()
+
+    ours = accuracy(ML.predict(loaded, test, features, T.StringType()), "prediction")
+    assert ours == accuracy(ML.predict(model, test, features, T.StringType()), "prediction")
+    prepared = VectorAssembler(inputCols=features, outputCol="features").transform(df.withColumn("label", F.instr(F.lit("abc"), F.col("y")) - 1.0))
+    one_each = OneVsRest(classifier=GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.1), parallelism=3).fit(prepared.where("k < 2400"))
+    assert ours >= accuracy(one_each.transform(prepared.where("k >= 2400")), "substring('abc', prediction + 1, 1)") - 0.01
+
+
 def test_guards(spark, rule_table):
     with pytest.raises(ValueError):
         ML.train_and_evaluate(rule_table, ["a", "y"], "y")
