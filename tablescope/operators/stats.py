@@ -1,15 +1,17 @@
 """Histograms and correlation matrices, computed on the whole table.
 
 Both are aggregates: a histogram is a min/max pass followed by a grouped
-count of bin numbers, and a correlation matrix is a pass that finds
-constant columns followed by MLlib's two-pass centered Gram matrix. Only
-their small results (bin edges, the k x k matrix) pass through the driver.
+count of bin numbers, and a correlation matrix is one pass of matrix
+products. Only their small results (bin edges, the k x k matrix) pass
+through the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tablescope.operators.profile import quoted
 
 HISTOGRAM_COLUMNS = ["bin", "bin_start", "bin_end", "count"]
 CORRELATION_COLUMNS = ["column_x", "column_y", "correlation"]
+# Rows whose median stands for a column's typical value.
+TYPICAL_ROWS = 100
 
 
 # ---------------------------------------------------------------- histograms
@@ -262,23 +266,47 @@ def histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = 50)
 
 # -------------------------------------------------------------- correlation
 
+def _products(complete: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed products of all pairs of columns, and each column's minimum and maximum, from one scan.
+
+    A column of ones comes last, so its products are the plain sums and the row count. Values are
+    taken from a typical one (the median of the first rows), so products of large numbers such
+    as identifiers keep their precision.
+    """
+    first = np.array(complete.take(TYPICAL_ROWS), float).reshape(-1, k)
+    typical = np.append(np.median(first, axis=0), 0.0) if len(first) else np.zeros(k + 1)
+    i, j = np.triu_indices(k + 1)
+
+    def run(batches):
+        products, low, high = np.zeros((k + 1, k + 1)), np.full(k + 1, np.inf), np.full(k + 1, -np.inf)
+        with np.errstate(invalid="ignore"):  # infinite values have no products
+            for batch in batches:
+                rows = np.stack([*(c.to_numpy() for c in batch.columns), np.ones(batch.num_rows)], axis=1)
+                low, high = np.minimum(low, rows.min(axis=0, initial=np.inf)), np.maximum(high, rows.max(axis=0, initial=-np.inf))
+                rows -= typical
+                products += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (i, j, products[i, j], low[j], high[j])], ["i", "j", "product", "low", "high"])
+
+    parts = complete.mapInArrow(run, "i bigint, j bigint, product double, low double, high double")
+    found = parts.groupBy("i", "j").agg(F.sum("product"), F.min("low"), F.max("high")).collect()
+    products, low, high = np.zeros((k + 1, k + 1)), np.zeros(k + 1), np.zeros(k + 1)
+    for a, b, product, least, most in found:
+        products[a, b] = products[b, a] = product
+        low[b], high[b] = least, most
+    return products, low[:k], high[:k]
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns over complete rows.
 
     Deletion is listwise: a null or NaN in any of the columns drops the row
     from every pair. Returns ``column_x, column_y, correlation`` with k*k rows;
-    the diagonal is 1.0, and a cell is null where a column is constant or
-    fewer than 2 rows remain. Needs at least 2 columns.
-
-    One aggregate finds the row count and the constant columns (min equal
-    to max, exactly); MLlib's distributed correlation then takes the column
-    means and the Gram matrix of deviations from them in two more scans, so
-    large values such as identifiers keep their precision. Only the k x k
-    result reaches the driver.
-    """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    the diagonal is 1.0, and a cell is null where a column is constant or holds
+    an infinite value, or fewer than 2 rows remain. Needs at least 2 columns.
 
+    One scan adds up the products of all pairs of columns by matrix products; only the
+    k x k sums reach the driver.
+    """
     names = list(cols) if cols is not None else numeric_columns(df)
     if len(names) < 2:
         raise ValueError("a correlation matrix needs at least 2 numeric columns")
@@ -286,27 +314,15 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     complete = df.where(complete_predicate(df, names)).select(
         *[quoted(n).cast("double").alias(f"x{i}") for i, n in enumerate(names)]
     )
-    first = complete.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[(F.min(f"x{i}") == F.max(f"x{i}")).alias(f"const{i}") for i in range(k)],
-    ).first()
-    n = first["n"]
-    constant = [n == 0 or bool(first[f"const{i}"]) for i in range(k)]
-    matrix = None
-    if n >= 2 and not all(constant):
-        vectors = VectorAssembler(inputCols=[f"x{i}" for i in range(k)], outputCol="v").transform(complete).select("v")
-        matrix = Correlation.corr(vectors, "v", "pearson").first()[0].toArray()
-    rows = []
-    for i in range(k):
-        for j in range(k):
-            if i == j:
-                value = 1.0
-            elif matrix is None or constant[i] or constant[j]:
-                value = None
-            else:
-                v = float(matrix[i, j])
-                value = None if v != v else max(-1.0, min(1.0, v))
-            rows.append((names[i], names[j], value))
+    products, low, high = _products(complete, k)
+    n, sums = products[k, k], products[:k, k]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        centred = products[:k, :k] - np.outer(sums, sums) / n
+        spread = np.sqrt(np.diag(centred))
+        matrix = np.clip(centred / np.outer(spread, spread), -1, 1)
+    matrix[(low == high) | (n < 2)] = matrix[:, (low == high) | (n < 2)] = np.nan
+    np.fill_diagonal(matrix, 1.0)
+    rows = [(x, y, None if np.isnan(v) else float(v)) for x, own in zip(names, matrix, strict=True) for y, v in zip(names, own, strict=True)]
     return df.sparkSession.createDataFrame(rows, "column_x string, column_y string, correlation double")
 
 

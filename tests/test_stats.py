@@ -83,3 +83,20 @@ def test_correlation_needs_two_columns(spark):
     df = spark.createDataFrame([(1.0,)], "x double")
     with pytest.raises(ValueError):
         stats.correlation_matrix(df)
+
+
+def test_correlation_of_large_identifiers_outliers_and_infinity(spark):
+    rng = np.random.default_rng(6)
+    ids = 10**12 + rng.permutation(2000)
+    x = ids - 10**12 + rng.normal(size=2000) * 300
+    y = rng.normal(size=2000)
+    y[0] = 1e6
+    z = np.where(np.arange(2000) == 77, np.inf, 1.0)
+    rows = [(int(i), float(a), float(b), float(c)) for i, a, b, c in zip(ids, x, y, z, strict=True)]
+    df = spark.createDataFrame(rows, "id long, x double, y double, z double").repartition(7)
+    got = {(r.column_x, r.column_y): r.correlation for r in stats.correlation_matrix(df).collect()}
+    want = np.corrcoef([ids - 10**12, x, y])
+    for i, a in enumerate(["id", "x", "y"]):
+        for j, b in enumerate(["id", "x", "y"]):
+            assert got[a, b] == pytest.approx(want[i, j], abs=1e-9)
+        assert got[a, "z"] is None
