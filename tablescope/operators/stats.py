@@ -130,6 +130,14 @@ def histogram(
     return _zero_filled(spark.range(bins).select(F.col("id").cast("int").alias("bin")), counts, lo, hi, bins)
 
 
+def histogram_of_counts(values: DataFrame, bins: int = 50) -> DataFrame:
+    """:func:`histogram` of a column given as different values ``x`` (no missing ones) and their counts ``n``."""
+    found = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("x").alias("n")).first()
+    lo, hi = bin_range(found["lo"], found["hi"], found["n"])
+    counts = with_bins(values, [("x", lo, hi, "bin")], bins, keep=["n"]).groupBy("bin").agg(F.sum("n").alias("count"))
+    return _zero_filled(values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")), counts, lo, hi, bins)
+
+
 def _zero_filled(grid: DataFrame, counts: DataFrame, lo: float, hi: float, bins: int) -> DataFrame:
     start, end = _edges(F.col("bin"), F.lit(lo), F.lit(hi), bins)
     return (

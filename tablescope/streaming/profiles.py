@@ -1,7 +1,7 @@
-"""Running profiles of a stream of loan records: gaps per column, table overview, class balance.
+"""Running profiles of a stream of loan records: gaps per column, table overview, class balance, histogram.
 
 The state is one small aggregate (a row count and a missing count per
-column, or a count per class), updated by every micro-batch and kept in the
+column, or a count per class or value), updated by every micro-batch and kept in the
 checkpoint; no watermark is used, so a record that arrives late counts like
 any other. Each batch overwrites the result table with the current totals,
 so ``out_path`` must be a folder given to the stream for its result alone.
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablescope.functions.missing import missing_count, pct_half_up
+from tablescope.functions.missing import is_missing, missing_count, pct_half_up
 from tablescope.operators.profile import quoted
+from tablescope.operators.stats import histogram_of_counts
 from tablescope.streaming.common import file_stream, start
 
 
@@ -111,3 +112,35 @@ def label_balance_stream(
         _overwrite(out_path)(out, batch_id)
 
     return start(counts, handle, checkpoint_dir, "complete", available_now, None)
+
+
+def histogram_stream(
+    spark: SparkSession,
+    source_dir: str,
+    schema: T.StructType,
+    column: str,
+    out_path: str,
+    checkpoint_dir: str,
+    bins: int = 50,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep ``bin, bin_start, bin_end, count`` of a numeric column up to date.
+
+    The bins span the range seen so far, so their edges move as it grows. The state therefore
+    counts rows by value, spread over all tasks, and every batch bins these counts anew: a value
+    always stands in the bin that the present edges give it. The state grows with the number of
+    different values, not with the rows.
+    """
+    stream = file_stream(spark, source_dir, schema, max_files_per_trigger)
+    present = stream.where(~is_missing(quoted(column), schema[column].dataType))
+    counts = present.groupBy(quoted(column).cast("double").alias("x")).agg(F.count(F.lit(1)).alias("n"))
+
+    def handle(values: DataFrame, batch_id: int) -> None:
+        values = values.persist()
+        try:
+            _overwrite(out_path)(histogram_of_counts(values, bins), batch_id)
+        finally:
+            values.unpersist()
+
+    return start(counts, handle, checkpoint_dir, "complete", available_now, None)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.operators import models as ML
+from tablescope.operators import stats
 from tablescope.plans import uploads
 from tablescope.streaming import profiles, scoring
 from tablescope.streaming import uploads as stream_uploads
@@ -43,6 +44,18 @@ def test_profiles_survive_restart(spark, scratch):
     assert got == {0: (1, 20.0), 1: (3, 60.0), None: (1, 20.0)}
 
 
+def test_histogram_of_a_growing_range(spark, scratch):
+    """Values on edges that later ranges move, a constant column first, and a restart."""
+    src = f"{scratch}/in"
+    batches = [[(1, 2.0, 0), (2, 2.0, 0), (3, None, 0)], [(i, i / 10, 0) for i in range(60)], [(9, -7.3, 0), (9, float("nan"), 0), (9, 41.0, 0)]]
+    for batch in batches:
+        _land(spark, batch, src)
+        run_to_end(profiles.histogram_stream(spark, src, SCHEMA, "v", f"{scratch}/out", f"{scratch}/ck", 10))
+        whole = stats.histogram(spark.read.parquet(src), "v", 10).collect()
+        assert sorted(spark.read.parquet(f"{scratch}/out").collect()) == whole
+    assert sum(r["count"] for r in whole) == 64
+
+
 # Upload lines made up for the tests.
 UPLOAD_ROW = "1,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0"
 BAD_ROW = "bad,2,art,2000,14,30,1.0,0.0,1.5,2,0.0,0.0,0"
