@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,16 +107,8 @@ def profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     narrower aggregate over the string columns alone.
     """
     fields = df.schema.fields
-    spark = df.sparkSession
-    meta = spark.createDataFrame(
-        [
-            (i, f.name, sql_type_name(f.dataType), f.nullable, is_numeric(f.dataType, True) or isinstance(f.dataType, T.StringType))
-            for i, f in enumerate(fields)
-        ],
-        "i int, column_name string, data_type string, nullable boolean, describable boolean",
-    )
     if not fields:
-        return meta.select(*[F.lit(None).alias(c) for c in PROFILE_COLUMNS]).limit(0)
+        return _report(df.sparkSession, df.schema, None, threshold)
     entries = df.select(F.inline(F.array(*[_entry(i, f.name, f.dataType) for i, f in enumerate(fields)])))
     per_column = entries.groupBy("i").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -127,8 +119,22 @@ def profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
         F.min("num").alias("min_num"),
         F.max("num").alias("max_num"),
     )
-    # The schema side has one row per column, so it is broadcast.
-    joined = meta.join(F.broadcast(per_column), "i", "left").join(F.broadcast(_string_extremes(df)), "i", "left")
+    return _report(df.sparkSession, df.schema, per_column.join(F.broadcast(_string_extremes(df)), "i", "left"), threshold)
+
+
+def _report(spark: SparkSession, schema: T.StructType, per_column: DataFrame | None, threshold: float) -> DataFrame:
+    """The finished profile from each column's totals; a column without any has no rows."""
+    meta = spark.createDataFrame(
+        [
+            (i, f.name, sql_type_name(f.dataType), f.nullable, is_numeric(f.dataType, True) or isinstance(f.dataType, T.StringType))
+            for i, f in enumerate(schema.fields)
+        ],
+        "i int, column_name string, data_type string, nullable boolean, describable boolean",
+    )
+    if per_column is None:
+        return meta.select(*[F.lit(None).alias(c) for c in PROFILE_COLUMNS]).limit(0)
+    # The totals have one row per column, so they are broadcast.
+    joined = meta.join(F.broadcast(per_column), "i", "left")
     rows = F.coalesce(F.col("rows"), F.lit(0))
     missing = F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint")
     pct = pct_half_up(missing, rows)
@@ -145,6 +151,51 @@ def profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     )
 
 
+def profile_parts(df: DataFrame, key: str) -> DataFrame:
+    """The profile of each group of rows with one value of ``key``, in a form that can be added up.
+
+    One small row per group and column ``i``; ``key`` is not profiled. See :func:`merged_profile`.
+    """
+    fields = [f for f in df.schema.fields if f.name != key]
+    entries = df.select(quoted(key), F.inline(F.array(*[_entry(i, f.name, f.dataType) for i, f in enumerate(fields)])))
+    numbers = entries.groupBy(key, "i").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("missing").alias("missing_count"),
+        F.count_if("present").alias("count"),
+        F.count("number").alias("numbers"),
+        F.avg("number").alias("mean"),
+        (F.var_pop("number") * F.count("number")).alias("squares"),
+        F.min("num").alias("min_num"),
+        F.max("num").alias("max_num"),
+    )
+    text = [(i, f.name) for i, f in enumerate(fields) if isinstance(f.dataType, T.StringType)]
+    if not text:
+        return numbers.withColumns({"min_str": F.lit(None).cast("string"), "max_str": F.lit(None).cast("string")})
+    extremes = [F.struct(F.min(quoted(n)).alias("min_str"), F.max(quoted(n)).alias("max_str")).alias(f"x{i}") for i, n in text]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"x{i}.min_str"), F.col(f"x{i}.max_str")) for i, _ in text])
+    return numbers.join(df.groupBy(key).agg(*extremes).select(key, F.inline(entries)), [key, "i"], "left")
+
+
+def merged_profile(parts: DataFrame, schema: T.StructType, threshold: float = 10.0) -> DataFrame:
+    """:func:`profile` of all rows behind ``parts``, without reading them again.
+
+    ``schema`` is that of the profiled columns. Squared deviations are added up around the
+    overall mean, as exactly as in one scan.
+    """
+    known = parts.where("i is not null")
+    totals = known.groupBy("i").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "missing_count", "count", "numbers")],
+        F.try_divide(F.sum(F.col("numbers") * F.col("mean")), F.sum("numbers")).alias("mean"),
+        *[F.min(c).alias(c) for c in ("min_num", "min_str")],
+        *[F.max(c).alias(c) for c in ("max_num", "max_str")],
+    )
+    # One row per column.
+    around = known.join(F.broadcast(totals.select("i", F.col("mean").alias("overall"))), "i")
+    squares = around.groupBy("i").agg(F.sum(F.expr("squares + numbers * (mean - overall) * (mean - overall)")).alias("squares"))
+    stddev = F.when(F.col("numbers") > 1, F.sqrt(F.try_divide(F.col("squares"), F.col("numbers") - 1)))
+    return _report(parts.sparkSession, schema, totals.join(F.broadcast(squares), "i").withColumn("stddev", stddev), threshold)
+
+
 def missing_profile(df: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Per column: position, name, type, missing count, rounded percent and grade, in one scan."""
     fields = df.schema.fields

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.operators import models as ML
 from tablescope.operators import profile as P
@@ -185,6 +186,31 @@ def upload_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile(good.select(*UPLOAD_COLUMNS)).drop("nullable")
 
 
+def write_upload_parts(lines: DataFrame, path: str) -> None:
+    """Write for each upload in ``lines`` its name and the profile of its valid records in parts.
+
+    An upload without any still has a row.
+    """
+    good = checked_records(lines).where("valid").select("file_id", *UPLOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = lines.groupBy("file_id").agg(F.first("file_name").alias("file_name"))
+        names.join(P.profile_parts(good, "file_id"), "file_id", "left").write.mode("overwrite").parquet(path)
+    finally:
+        good.unpersist()
+
+
+def current_uploads_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the valid records of the current branch uploads, kept up to date as files arrive.
+
+    An upload replaces earlier ones of the same name. What each upload adds to the profile is
+    stored, so only new files of uploads are read; the lines of an upload arrive together.
+    """
+    parts = stored.summarised(spark, output_path(spark, data_dir, "branch-profile"), data_dir, "branch_uploads", write_upload_parts)
+    current = parts.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+    schema = T.StructType().fromDDL(", ".join(f"{name} {kind}" for name, kind in tables.UPLOAD_SCHEMA))
+    return P.merged_profile(parts.join(current.select("file_id"), "file_id", "left_semi"), schema).drop("nullable")
+
+
 def upload_and_train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default forest trained on the valid upload records (split keyed on upload and line)."""
     good, _ = ingested(spark, data_dir)

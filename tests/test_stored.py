@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tablescope.operators import models as ML
+from tablescope.operators import profile
 from tablescope.plans import stored, training, uploads
 from tablescope.sources.tables import read_table
 
@@ -53,3 +54,41 @@ def test_upload_reports_follow_the_uploads(spark, data_dir):
     overview = {r["file_id"]: r for r in uploads.upload_file_overview(spark, data_dir).collect()}
     assert overview[99]["valid_records"] == 1 and overview[99]["columns_with_missing"] == 13
     assert sorted(os.listdir(path)) != written
+
+
+def test_current_uploads_are_profiled_from_new_files_only(spark, scratch, monkeypatch):
+    """Made-up uploads: one is replaced by a rejected one, one by a smaller one, and one file changes."""
+    row = "1,2,{genre},2000,14,30,{n}.0,0.0,1.5,2,0.0,0.0,0"
+    header = uploads.UPLOAD_HEADER
+
+    def upload(number, name, lines, mode="append"):
+        rows = [(number, name, i, line) for i, line in enumerate(lines, 1)]
+        schema = "file_id long, file_name string, line_no long, line string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(f"{scratch}/branch_uploads.parquet")
+
+    read, write = [], uploads.write_upload_parts
+    monkeypatch.setattr(uploads, "write_upload_parts", lambda lines, path: read.append(lines.select("file_id").distinct().count()) or write(lines, path))
+
+    def check(uploads_read):
+        lines = read_table(spark, scratch, "branch_uploads")
+        last = {r.file_name: r.file_id for r in sorted(lines.select("file_name", "file_id").distinct().collect(), key=lambda r: r.file_id)}
+        good = uploads.checked_records(lines.where(lines.file_id.isin(list(last.values())))).where("valid")
+        want = profile.profile(good.select(*uploads.UPLOAD_COLUMNS)).drop("nullable").orderBy("position").collect()
+        got = uploads.current_uploads_profile(spark, scratch).orderBy("position").collect()
+        assert read == uploads_read
+        assert len(got) == len(want) == 13
+        for a, b in zip(got, want, strict=True):
+            assert all(x == (pytest.approx(y) if isinstance(y, float) else y) for x, y in zip(a, b, strict=True))
+        return {r.column_name: r for r in got}
+
+    upload(1, "a.csv", [header, *(row.format(genre="zoo", n=n) for n in (1, 5, 9))])
+    assert check([1])["genre"].max_str == "zoo"
+    upload(2, "b.csv", [header, row.format(genre="art", n=3), row.format(genre="", n=700), "broken"])
+    assert check([1, 1])["genre"]["count"] == 4
+    upload(3, "b.csv", [header, row.format(genre="art", n=3)])
+    upload(4, "a.csv", ["another,header", row.format(genre="art", n=3)])
+    assert check([1, 1, 2])["reader_total_loans"].max_num == 3
+    upload(5, "b.csv", ["no header"])
+    assert check([1, 1, 2, 1])["genre"]["count"] == 0
+    upload(9, "c.csv", [header, row.format(genre="art", n=8)], "overwrite")
+    assert check([1, 1, 2, 1, 1])["reader_total_loans"].mean == 8
