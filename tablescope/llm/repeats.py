@@ -158,8 +158,8 @@ def repeated_ranges(docs: DataFrame, units_of: Callable[[Texts], Units], steps:
     place = F.row_number().over(cell.orderBy("row", "first"))
     ranges = None
     for anchors in [*steps, single_windows]:
-        # The texts are joined alike in each step and after the last, so that Spark moves them once.
-        source = docs.select("row", "text") if ranges is None else docs.join(ranges, "row", "left").select("row", "text", "ranges")
+        # The texts are joined with the same columns in each step and after the last, so that Spark moves them once.
+        source = docs.select("row", "text") if ranges is None else docs.join(ranges, "row", "left").select("row", "text", "ranges", "doc_id")
         found = _cells(source, units_of, anchors, size).select("*", place.alias("place"), F.sum("copies").over(cell).alias("equal"))
         found = found.select("*", (F.min("body").over(anchor) < F.max("body").over(anchor)).alias("mixed"))
         repeat = F.expr(f"{'equal' if every else 'place'} > 1 or copies = {SETTLED}")
