@@ -30,6 +30,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,6 +165,16 @@ def predict(
     return scored.withColumn(out, value).drop(*drop)
 
 
+def class_probability(model: PipelineModel, df: DataFrame, features: Sequence[str], label, out: str = "probability") -> DataFrame:
+    """Add ``out``: the probability of class ``label``, null where a feature is missing, 0 for a class the model does not know."""
+    scored = model.transform(_with_inputs(df, features))
+    known = model.stages[3].getLabels()
+    text = _label_text(label)
+    share = vector_to_array("probability")[known.index(text)] if text in known else F.lit(0.0)
+    value = F.when(complete_predicate(df, features), share)
+    return scored.select(*[quoted(c) for c in df.columns if c != out], value.alias(out))
+
+
 def classifier_stage(model: PipelineModel):
     return model.stages[2]
 

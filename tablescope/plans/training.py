@@ -18,6 +18,7 @@ from tablescope.operators import models as ML
 from tablescope.operators.models import TrainResult
 from tablescope.plans import stored, tables
 from tablescope.session import output_path, path_exists
+from tablescope.sources.models import save_model
 
 MULTICLASS_TARGET = "loan_period_days"
 MULTICLASS_FEATURES = [
@@ -195,10 +196,13 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If no older model is stored yet, a small one of a single tree is saved first.
     """
-    if not path_exists(spark, model_path(spark, data_dir, "overdue_forest")):
-        overdue_forest(spark, data_dir, num_trees=1)
+    path = model_path(spark, data_dir, "overdue_forest")
+    if not path_exists(spark, path):
+        # Saved without a note of its source, so no report takes it for the default forest.
+        small = ML.fit_full(tables.loans(spark, data_dir), tables.OVERDUE_FEATURES, tables.TARGET, "random_forest", num_trees=1)
+        save_model(small, path)
     result = overdue_forest(spark, data_dir)
-    reloaded = ML.load_pipeline(model_path(spark, data_dir, "overdue_forest"))
+    reloaded = ML.load_pipeline(path)
     test = result.predictions.select("loan_id", *tables.OVERDUE_FEATURES, F.col("prediction").alias("prediction_before"))
     unlabelled = test.dropDuplicates(["loan_id"])
     after = ML.predict(reloaded, unlabelled, tables.OVERDUE_FEATURES, result.predictions.schema["prediction"].dataType, "prediction_after")
@@ -220,9 +224,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_model(spark: SparkSession, data_dir: str):
-    """The saved default forest, read back from storage; fitted and saved first if there is none yet."""
+    """The saved default forest, read back from storage; fitted and saved first if it is missing or ``loans`` has changed."""
     path = model_path(spark, data_dir, "overdue_forest")
-    if not path_exists(spark, path):
+    if not stored.is_current(spark, path, data_dir, "loans"):
         overdue_forest(spark, data_dir)
     return ML.load_pipeline(path)
 
