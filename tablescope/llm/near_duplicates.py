@@ -1,10 +1,12 @@
 """Similarity join of texts on their runs of five words (Jaccard similarity, MinHash banding).
 
 Equal texts are joined first, so only different ones are compared. Each text gets MinHash
-values in bands; texts that share a band are candidates. Groups of candidates, joined over
-all bands, are then compared on their complete sets of word runs: a task counts common runs
-for all texts of a group at once and returns one row per text, never the pairs. A large
-group is compared in blocks of bounded size.
+values in bands; texts that share a band are candidates if all their values, kept in one byte
+each, agree often enough for the wanted similarity. Texts that merely have a common part thus
+do not chain up into large groups. Groups of candidates, joined over all bands, are then
+compared on their complete sets of word runs: a task counts common runs for all texts of a
+group at once and returns one row per text, never the pairs. A large group is compared in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.llm.columnar import RangeHash, find_words, grams, signed, text_slices, whole_groups, word_hashes
+from tablescope.llm.columnar import RangeHash, find_words, grams, mix, signed, text_slices, whole_groups, word_hashes
 from tablescope.llm.components import components
 from tablescope.session import shared_dir
 from tablescope.sources.tables import read_table
@@ -26,8 +28,11 @@ WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 MAX_HASHES = 96
-# Texts of a large group that one task compares with as many others.
+# Texts of a large group that one task compares with as many others. A band shared by more
+# texts joins them all without a look at their other values.
 BLOCK_TEXTS = 4000
+# How often the values of two texts at the threshold may agree too rarely.
+SKETCH_MISSES = 1e-4
 
 
 def bands_for(threshold: float = THRESHOLD, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -41,8 +46,18 @@ def bands_for(threshold: float = THRESHOLD, recall: float = RECALL, max_hashes:
     raise ValueError("too few hash functions for this recall")
 
 
+def least_agreement(threshold: float, hashes: int, misses: float = SKETCH_MISSES) -> int:
+    """Equal MinHash values that two texts at the threshold have, but for a share of ``misses``."""
+    below = 0.0
+    for equal in range(hashes):
+        below += math.comb(hashes, equal) * threshold**equal * (1 - threshold) ** (hashes - equal)
+        if below > misses:
+            return equal
+    return hashes
+
+
 def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, two fingerprints of the word sequence (null without words), and band hashes."""
+    """``doc_id``, two fingerprints of the word sequence (null without words), band hashes, and a byte of each MinHash value."""
     multipliers = np.random.Generator(np.random.PCG64(5)).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches):
@@ -62,15 +77,67 @@ def _signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
                 keys = flat.of(begins, begins + rows) + np.tile(np.arange(bands, dtype=np.uint64), len(starts))
                 begin, end = words.offsets[:-1], words.offsets[1:]
                 lists = np.concatenate([[0], np.cumsum(filled * bands)])
+                sketches = pa.py_buffer((mix(least) & np.uint64(255)).astype(np.uint8))
+                cuts = pa.py_buffer((lists * rows).astype(np.int32))
                 columns = [
                     batch.column(0).slice(texts.first_row, len(texts)),
                     pa.array(signed(RangeHash(hashes).of(begin, end)), mask=~filled),
                     pa.array(signed(RangeHash(hashes ^ (hashes >> np.uint64(7)), salt=1).of(begin, end)), mask=~filled),
                     pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(signed(keys))),
+                    pa.Array.from_buffers(pa.binary(), len(texts), [None, cuts, sketches]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "words_a", "words_b", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "words_a", "words_b", "bands", "sketch"])
+
+    return docs.mapInArrow(run, "doc_id bigint, words_a bigint, words_b bigint, bands array<bigint>, sketch binary")
+
+
+def chain_similar(nodes: np.ndarray, sketches: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Edges that join texts of one band whose sketches agree in ``least`` places, directly or by way of others."""
+    left = np.arange(len(nodes))
+    while len(left) > 1:
+        waiting, left = [left[0]], left[1:]
+        while waiting and len(left):
+            i = waiting.pop()
+            near = np.count_nonzero(sketches[left] == sketches[i], axis=1) >= least
+            for j in left[near]:
+                yield int(nodes[j]), int(nodes[i])
+            waiting.extend(left[near])
+            left = left[~near]
+
+
+def candidate_pairs(signed_docs: DataFrame, least: int) -> DataFrame:
+    """Edges ``a``, ``b`` that join all texts which share a band and have sketches that agree in ``least`` places.
+
+    Takes one row of ``doc_id``, ``bands`` and ``sketch`` for each text. Sketches travel only
+    for bands that several texts share.
+    """
+    keyed = signed_docs.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
+    shared = keyed.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    members = keyed.join(shared, "band").checkpoint()
+    crowded = members.where(F.col("texts") > BLOCK_TEXTS).select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+    def run(batches):
+        for table in whole_groups(batches, "band"):
+            table = table.combine_chunks()
+            bands, nodes = table.column("band").to_numpy(), table.column("node").to_numpy()
+            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), -1)
+            begins = np.concatenate([[0], np.flatnonzero(bands[1:] != bands[:-1]) + 1])
+            sizes = np.diff(np.append(begins, len(bands)))
+            heads = np.repeat(begins, sizes)
+            near = np.count_nonzero(sketches == sketches[heads], axis=1) >= least
+            # Most bands hold texts that all resemble the first one; only the others need a closer look.
+            plain = np.repeat(np.logical_and.reduceat(near, begins), sizes)
+            out = [np.stack([nodes[plain], nodes[heads[plain]]], axis=1)]
+            for begin in begins[~plain[begins]]:
+                end = begin + sizes[np.searchsorted(begins, begin)]
+                out.append(np.array(list(chain_similar(nodes[begin:end], sketches[begin:end], least)), np.int64).reshape(-1, 2))
+            edges = np.concatenate(out)
+            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
 
-    return docs.mapInArrow(run, "doc_id bigint, words_a bigint, words_b bigint, bands array<bigint>")
+    sketches = signed_docs.select(F.col("doc_id").alias("node"), "sketch")
+    compared = members.where(F.col("texts") <= BLOCK_TEXTS).select("node", "band").join(sketches, "node")
+    near = compared.repartition("band").sortWithinPartitions("band").mapInArrow(run, "a bigint, b bigint")
+    return near.unionByName(crowded).where("a <> b").distinct()
 
 
 def _word_sets(members: DataFrame) -> DataFrame:
@@ -165,17 +232,16 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     """
     shared_dir(docs.sparkSession)
     source = docs.selectExpr(f"cast(`{id_col}` as bigint) as doc_id", f"`{text_col}` as text")
-    signed_docs = _signatures(source, *bands_for(threshold)).checkpoint()
+    bands, rows = bands_for(threshold)
+    signed_docs = _signatures(source, bands, rows).checkpoint()
     texts = (
         signed_docs.where("words_a is not null and doc_id is not null")
         .groupBy("words_a", "words_b")
         .agg(F.min("doc_id").alias("text_id"))
         .checkpoint()
     )
-    keyed = signed_docs.join(texts.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    keyed = keyed.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    first = keyed.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last")
-    candidates = components(keyed.join(first, "band").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    different = signed_docs.join(texts.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    candidates = components(candidate_pairs(different.dropDuplicates(["doc_id"]), least_agreement(threshold, bands * rows)))
 
     members = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
     members = members.withColumnRenamed("root", "group")

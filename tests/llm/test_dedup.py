@@ -4,11 +4,20 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tablescope.llm.byte_repeats import drop_repeated_bytes
 from tablescope.llm.exact_dedup import drop_exact_copies, exact_copies
-from tablescope.llm.near_duplicates import bands_for, drop_near_duplicates, near_duplicates
+from tablescope.llm.near_duplicates import (
+    _signatures,
+    bands_for,
+    candidate_pairs,
+    chain_similar,
+    drop_near_duplicates,
+    least_agreement,
+    near_duplicates,
+)
 from tablescope.llm.word_repeats import drop_repeated_words
 
 SCHEMA = "doc_id long, text string, keep_id string, words_a int, ranges int"
@@ -100,6 +109,39 @@ def test_banding_reaches_the_recall():
         bands_for(0.1, 0.9999, 4)
 
 
+def test_texts_with_a_common_part_are_no_candidates(spark):
+    """Texts of which half is the same have a similarity of a third; one near copy is among them."""
+    rng = random.Random(5)
+    common = " ".join(f"c{i}" for i in range(60))
+    rows = [(i, common + " " + " ".join(f"{rng.random()}" for _ in range(60))) for i in range(600)]
+    rows.append((600, rows[7][1] + " end"))
+    signed = _signatures(spark.createDataFrame(rows, "doc_id long, text string"), *bands_for())
+    pairs = candidate_pairs(signed, least_agreement(0.8, 90)).collect()
+    assert {frozenset(p) for p in pairs} == {frozenset((7, 600))}
+
+
+def test_least_agreement_misses_few_links():
+    rng = np.random.default_rng(1)
+    assert np.mean(rng.binomial(90, 0.8, 100_000) < least_agreement(0.8, 90)) < 3e-4
+
+
+def test_chains_of_similar_sketches():
+    sketches = np.zeros((5, 10), np.uint8)
+    for i in range(4):
+        sketches[i, : 3 * i] = i + 1
+    sketches[1:4, :3], sketches[4] = 9, 77
+    edges = list(chain_similar(np.arange(5) * 10, sketches, 7))
+    near = {(a, b) for a in range(5) for b in range(5) if a != b and (sketches[a] == sketches[b]).sum() >= 7}
+    assert all((a // 10, b // 10) in near for a, b in edges)
+    reached = {0}
+    for _ in range(5):
+        reached |= {b for a, b in near if a in reached}
+    linked = {0}
+    for _ in range(5):
+        linked |= {x // 10 for e in edges for x in e if set(y // 10 for y in e) & linked}
+    assert linked == reached
+
+
 def test_repeated_words(docs, rows):
     words = {i: (text or "").split() for i, text, *_ in rows}
     seen = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
