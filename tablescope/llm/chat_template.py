@@ -74,6 +74,13 @@ def _constant(value) -> Callable[[Loop | None], object]:
     return get
 
 
+def _add(a, b):
+    """Join two texts or add two numbers."""
+    if isinstance(a, str) != isinstance(b, str):
+        raise TemplateError(f"cannot add text and a number: {a!r} + {b!r}")
+    return a + b
+
+
 def _is_constant(f) -> bool:
     return hasattr(f, "constant")
 
@@ -212,7 +219,7 @@ class Template:
             case ast.Attribute(value=ast.Name(id="loop"), attr="first" | "last" | "index") if self._variable:
                 return _field(node.attr)
             case ast.BinOp(op=ast.Add()):
-                return _call(lambda a, b: a + b, self._expression(node.left), self._expression(node.right))
+                return _call(_add, self._expression(node.left), self._expression(node.right))
             case ast.Compare(ops=[ast.Eq()]):
                 return _call(lambda a, b: a == b, self._expression(node.left), self._expression(node.comparators[0]))
             case ast.Compare(ops=[ast.NotEq()]):

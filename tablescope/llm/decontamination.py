@@ -4,7 +4,8 @@ Each mask picks a few word positions and ignores those between them. The picked
 of every benchmark passage and of every text position are hashed; where hashes meet,
 passage and text are laid side by side and equal words are counted. Any passage of 12
 words or more with up to a fifth of its words replaced shares a hash by one mask at least
-(checked for all placements of up to 5 replacements in 12 to 25 words).
+(checked for all placements of up to 5 replacements in 12 to 25 words). A passage of fewer
+than eight words is found by its full wording only.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ MASKS = ("11111", "1101011", "110010111", "1110001011")
 # A stretch of this many words (or the whole passage, if shorter) must agree in this share.
 STRETCH = 25
 SHARE = 0.8
+# Shorter passages must agree in every word: a few common words with one change say little.
+SHORT = 8
 # Benchmark words that go to the tasks at once; a larger benchmark takes several passes.
 BLOCK_WORDS = 500_000
 
@@ -98,7 +101,7 @@ class PassageIndex:
             run = run[size:] - run[:-size]
             best = int(run.argmax())
             known = leaks.get((doc, item))
-            if run[best] >= SHARE * size and (known is None or run[best] > known[2]):
+            if run[best] >= (SHARE if size >= SHORT else 1) * size and (known is None or run[best] > known[2]):
                 leaks[doc, item] = (start + best - int(found.offsets[doc]), size, int(run[best]))
         return [(doc, int(self.ids[item]), *leak) for (doc, item), leak in leaks.items()]
 
@@ -126,7 +129,7 @@ def find_leaks(
 
     The best stretch is reported: its first word in the document, its length and how many
     of its words are equal. Words are runs of letters and digits; A-Z compare in lower case.
-    Passages under five words tell nothing and never match; null texts are empty, and a
+    Passages under five words tell nothing and never match, those under eight match as a whole; null texts are empty, and a
     null item id is -1.
     """
     context = docs.sparkSession.sparkContext

@@ -75,11 +75,12 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input's rows and columns with one row left of each group of equal texts."""
+    digest = "_" * max(map(len, docs.columns)) + "_digest"  # longer than any column's name
     kept = exact_copies(docs, id_col, text_col).where("kept")
-    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_digest", F.sha2(normalised(text_col), 256))
-    same = rows[id_col].eqNullSafe(kept["_id"]) & (rows["_digest"] == kept["_digest"])
-    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    kept = kept.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_kept_digest"))
+    rows = docs.withColumn(digest, F.sha2(normalised(text_col), 256))
+    same = rows[id_col].eqNullSafe(kept["_id"]) & (rows[digest] == kept["_kept_digest"])
+    return rows.join(kept, same, "left_semi").dropDuplicates([id_col, digest]).drop(digest)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,14 +124,14 @@ class Vocabulary:
 
     @classmethod
     def from_model(cls, path: str) -> Vocabulary:
-        """Read a ``.model`` file. Merge ranks, which some models hold in place of log
-        scores, become the log frequencies of a Zipf law; single characters come last."""
+        """Read a ``.model`` file. Merge ranks (whole numbers), which some models hold in place of
+        log scores, become the log frequencies of a Zipf law; single characters come last."""
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         scores = np.array([model.get_score(i) for i in range(size)])
-        if scores.min() < -1000:
+        if (scores == np.round(scores)).all():
             scores = -np.log(np.minimum(-scores, size) + 2)
         return cls([model.id_to_piece(i) for i in range(size)], scores.tolist())
 

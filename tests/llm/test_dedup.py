@@ -76,6 +76,11 @@ def test_exact_copies_of_repeated_rows_and_null_ids(spark):
     assert sorted(map(tuple, drop_exact_copies(docs).collect()), key=repr) == [(1, "a"), (None, "b")]
 
 
+def test_columns_with_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 5), (2, "A", "y", 6)], "doc_id long, text string, _digest string, _kept_digest int")
+    assert [tuple(r) for r in drop_exact_copies(docs).collect()] == [(2, "A", "y", 6)]
+
+
 def test_near_duplicates(docs, rows):
     texts = {}
     for i, text, *_ in rows:

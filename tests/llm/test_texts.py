@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from tablescope.llm.chat import conversation_digests, format_conversations
 from tablescope.llm.chat_template import ControlStrings, Template, TemplateError
 from tablescope.llm.columnar import find_words, text_slices
 from tablescope.llm.decontamination import drop_leaks, find_leaks
-from tablescope.llm.licences import Automaton, scan_licences, word_hash
+from tablescope.llm.licences import TEMPLATES, Automaton, scan_licences, word_hash
 from tablescope.llm.personal_data import find_personal_data, pattern_spans
 from tablescope.llm.pieces import MODEL_FILE, Vocabulary, encode_texts
 from tablescope.llm.quality import document_quality, grade_texts, graded_labels, train_quality_model
@@ -47,7 +49,7 @@ def test_templates():
     template = Template(source, control)
     assert len(template._parts) == 2  # constants became one piece
     assert "".join(t for t, _ in template.render([("user", "x"), ("user", "y")])) == "yesab01!"
-    for bad in ("{{ m.text }}", "{{ ''.__class__ }}", "{% for m in messages %}{{ m.text.upper() }}{% endfor %}", "{% import os %}", "{% if 1 %}"):
+    for bad in ("{{ 'a' + 1 }}", "{{ m.text }}", "{{ ''.__class__ }}", "{% for m in messages %}{{ m.text.upper() }}{% endfor %}", "{% import os %}", "{% if 1 %}"):
         with pytest.raises(TemplateError):
             Template(bad, control)
 
@@ -64,6 +66,29 @@ def test_leaks(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0 and drop_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_by_length_and_changes(spark):
+    """Passages of every length with as many words replaced as the rule allows, at random places."""
+    rng = random.Random(4)
+    docs, items, changed = [], [], {}
+    for i in range(1200):
+        size = rng.randint(5, 30)
+        passage = [f"{rng.randrange(10**6)}" for _ in range(size)]
+        changed[i] = (size, min(size, 25) // 5 if size >= 8 else i % 2)
+        text = list(passage)
+        for k in rng.sample(range(min(size, 25)), changed[i][1]):
+            text[k] = "other"
+        items.append((i, " ".join(passage)))
+        docs.append((i, "before it " + " ".join(text) + " and after"))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = {r.doc_id for r in found.where("doc_id = item_id").collect()}
+    assert found.where("doc_id <> item_id").count() == 0
+    short = {i for i, (size, _) in changed.items() if size < 8}
+    assert got & short == {i for i in short if not changed[i][1]}
+    for low, high in ((8, 9), (10, 11), (12, 30)):
+        group = {i for i, (size, _) in changed.items() if low <= size <= high}
+        assert len(got & group) >= (0.9 if low < 12 else 1) * len(group)
+
+
 def test_personal_data(spark):
     # Made-up contacts and secrets.
     text = "é mail x.y@mail.example.org, at 10.0.0.300 or 10.0.0.30; pay 4111 1111 1111 1111 by +1 (212) 555-0142"
@@ -143,6 +168,33 @@ def test_licences(spark):
     assert got[4].n_words == got[5].n_words == 0 and got[4].labels == ""
 
 
+def plain(template):
+    """A text that a template accepts: free regions get two words, of choices the first one stands."""
+    template = re.sub(r"\[[^\]]*\]", "", re.sub(r"<\d+>", "Some Owner", template))
+    return re.sub(r"\(([^|)]*)\|[^)]*\)", r"\1", template)
+
+
+def test_full_licence_texts(spark):
+    names = ["mit-text", "isc", "bsd-2-clause", "bsd-3-clause"]
+    texts = [plain(TEMPLATES[n]) for n in names]
+    altered = [t.replace("in no event shall", "in some events shall") for t in texts]
+    got = {r.doc_id: r.labels for r in scan_licences(table(spark, [*texts, *altered])).collect()}
+    assert [got[i] for i in range(8)] == [*names, "", "", "", ""]
+
+
+def test_phrases_against_plain_search(spark):
+    rng = random.Random(6)
+    phrases = {"a b a": "x", "b b": "y", "a b": "z", "c": "x"}
+    texts = [" ".join(rng.choices("ABbac", k=rng.randrange(30))) for _ in range(200)]
+    got = {r.doc_id: r for r in scan_licences(table(spark, texts), {}, phrases).collect()}
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        places = [(k, label) for p, label in phrases.items() for k in range(len(words)) if words[k : k + len(p.split())] == p.split()]
+        first, last = (min(places)[0], max(places)[0]) if places else (None, None)
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word) == (len(words), len(places), first, last)
+        assert got[i].base_labels == got[i].labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_licence_automata():
     automaton = Automaton.compile("a [b [c]] (d|e f) <2> g")
 
