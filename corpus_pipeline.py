@@ -57,11 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's rows."""
+    """Apply all stages to ``documents`` and return the last one's rows.
+
+    What a stage has written is removed once the next one has finished.
+    """
     folder = f"{shared_dir(spark)}/tablescope/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number > 1:
+            done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number - 1}")
+            done.getFileSystem(spark._jsc.hadoopConfiguration()).delete(done, True)
     return docs
