@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablescope.operators import forest
 from tablescope.operators import models as ML
 from tablescope.sources.models import save_model
 
@@ -165,3 +166,39 @@ def test_a_fit_does_not_depend_on_how_its_input_is_split(spark, rule_table):
         scores.append({(r["k"], r["c"]): r["prediction"] for r in result.predictions.collect()})
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert scores[0] == scores[1] == scores[2] and len(set(scores[0].values())) == 2
+
+
+def test_a_table_of_some_million_rows_is_few_tasks():
+    """A fit passes over its rows hundreds of times, and each task of a pass has a fixed cost."""
+    assert ML.training_partitions(15_000_000) <= 50
+
+
+def test_forest_and_boosting_of_two_classes_are_as_good_as_spark_s_own(spark, rule_table):
+    train, test = rule_table.where("k < 2400"), rule_table.where("k >= 2400 AND a IS NOT NULL")
+    features = ["a", "b", "c"]
+    prepared = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip").transform(rule_table.withColumnRenamed("y", "label"))
+
+    def right(scored, label):
+        return scored.where(f"{label} = prediction").count() / test.count()
+
+    others = RandomForestClassifier(numTrees=20, maxDepth=5, seed=1), GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.1)
+    ours = ML.fit_random_forest(train, features, "y", num_trees=20, max_depth=5), ML.fit_gradient_boosting(train, features, "y", num_rounds=20)
+    for model, other in zip(ours, others, strict=True):
+        expected = right(other.fit(prepared.where("k < 2400")).transform(prepared.where("k >= 2400")), "label")
+        assert right(ML.predict(model, test, features, T.IntegerType()), "y") >= expected - 0.03
+        importance = dict(ML.feature_importances(model, features))
+        assert importance["c"] < importance["b"] < importance["a"]
+
+
+def test_splits_of_a_level():
+    """One node is parted between bins 3 and 4 by its second feature; another holds one class and stays whole."""
+    counts = np.zeros((2, 2, forest.MAX_BINS, 2))
+    counts[0, 0, 0] = [5, 7]
+    counts[1, 0, 3], counts[1, 0, 4] = [5, 0], [0, 7]
+    counts[:, 1, 9] = [0, 4]
+    level, gain, below = forest._split(counts, np.array([[2, 6], [0, 1]]))
+    assert level.feature[0] == 6 and level.bin[0] == 3 and level.child.tolist() == [0, 2]
+    assert gain.tolist() == pytest.approx([12 - (25 + 49) / 12, 0])
+    assert below.tolist() == [[5, 0], [0, 7], [0, 4]]
+    moved = level.moved(np.array([[0] * 6 + [3], [0] * 6 + [4], [31] * 7], np.uint8), np.array([0, 0, 1]))
+    assert moved.tolist() == [0, 1, 2]
