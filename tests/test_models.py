@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.operators import forest
+from tablescope.operators import forest, trees
 from tablescope.operators import models as ML
 from tablescope.sources.models import save_model
 
@@ -202,3 +202,45 @@ def test_splits_of_a_level():
     assert below.tolist() == [[5, 0], [0, 7], [0, 4]]
     moved = level.moved(np.array([[0] * 6 + [3], [0] * 6 + [4], [31] * 7], np.uint8), np.array([0, 0, 1]))
     assert moved.tolist() == [0, 1, 2]
+
+
+def test_forest_counts_drawn_rows_only(monkeypatch):
+    """A tree counts the rows of its sample, about 63 % of all, and each as often as it was drawn."""
+    random, n = np.random.default_rng(1), 40_000
+    bins, labels = random.integers(0, forest.MAX_BINS, (n, 3), np.uint8), random.integers(0, 2, n, np.int32)
+    nodes, features = random.integers(0, 2, n, np.uint8), np.array([[0, 2], [1, 0]])
+    counted = _counted(monkeypatch)
+    found = forest._histogram(labels, bins, nodes, forest.sample([7], n), features, 2)
+    assert 0.6 * n < sum(counted) / 2 < 0.66 * n
+    expected = np.zeros_like(found)
+    for rows, times, places in forest.sample([7], n):
+        for place in range(2):
+            node = nodes[places]
+            np.add.at(expected[place], (node, bins[rows, features[node, place]], labels[rows]), times)
+    assert (found == expected).all()
+    assert found[0].sum() == pytest.approx(n, rel=0.03)
+
+
+def _counted(monkeypatch) -> list[int]:
+    """Gets the number of rows of each call of ``np.bincount`` from now on."""
+    sizes, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda rows, *rest: sizes.append(len(rows)) or bincount(rows, *rest))
+    return sizes
+
+
+def test_kept_predictions(spark):
+    """The scored holdout can stay persisted, so that writing it out does not score it again."""
+    rows = spark.range(200).selectExpr("id", "cast(id % 7 as double) a", "cast(id % 2 as int) y")
+    for keep in (True, False):
+        result = ML.train_and_evaluate(rows, ["a"], "y", key=["id"], keep_predictions=keep, num_trees=1, max_depth=1)
+        assert result.predictions.is_cached == keep
+        result.predictions.unpersist()
+
+
+def test_blocks_of_a_large_partition(spark):
+    """A partition becomes blocks of bounded size with numbers of their own, which hold its rows in order."""
+    rows = spark.range(0, 25, 1, 2).selectExpr("cast(id as int) label", "array(cast(id as double)) features")
+    found = sorted(trees.blocks(rows, [[9.0]], 5).map(lambda block: (block[0], block[1].tolist(), block[2].ravel().tolist())).collect())
+    assert len({number for number, _, _ in found}) == len(found) == 6
+    assert max(len(labels) for _, labels, _ in found) == 5
+    assert [(label, bin_) for _, labels, bins in found for label, bin_ in zip(labels, bins)] == [(i, int(i > 9)) for i in range(25)]
