@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.operators import forest, trees
+from tablescope.operators import boosting, forest, trees
 from tablescope.operators import models as ML
 from tablescope.sources.models import save_model
 
@@ -221,6 +221,36 @@ def test_forest_counts_drawn_rows_only(monkeypatch):
     assert found[0].sum() == pytest.approx(n, rel=0.03)
 
 
+def test_boosting_counts_features_in_pairs(monkeypatch):
+    """The sums of three features take two passes over a chunk of rows for the gradients and two for the curvatures."""
+    random, n = np.random.default_rng(2), 5_000
+    bins, labels = random.integers(0, boosting.MAX_BINS, (n, 3), np.uint8), random.integers(0, 2, n, np.int32)
+
+    class Blocks:
+        """Stands for the distributed blocks: one partition, worked on here."""
+
+        def mapPartitions(self, run):
+            self.sums = list(run([(0, labels, bins, np.zeros((1, n)))]))
+            return self
+
+        def getNumPartitions(self):
+            return 1
+
+        def treeReduce(self, add, depth):
+            return self.sums[0]
+
+    counted = _counted(monkeypatch)
+    first = boosting.Trees(np.array([[1]]), np.array([[9]]), np.zeros((1, 2)))
+    found = boosting._sums(Blocks(), first, 3)
+    assert len(counted) == 4
+    expected = np.zeros((2, 1, 2, 3, boosting.MAX_BINS))
+    for feature in range(3):
+        at = (0, (bins[:, 1] > 9).astype(int), feature, bins[:, feature])
+        np.add.at(expected[0], at, labels - 0.5)
+        np.add.at(expected[1], at, 0.25)
+    assert (found == expected).all()
+
+
 def _counted(monkeypatch) -> list[int]:
     """Gets the number of rows of each call of ``np.bincount`` from now on."""
     sizes, bincount = [], np.bincount
