@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
@@ -251,6 +252,15 @@ def test_boosting_counts_features_in_pairs(monkeypatch):
     assert (found == expected).all()
 
 
+@pytest.mark.parametrize("fit", [ML.fit_random_forest, ML.fit_gradient_boosting])
+def test_rows_are_not_packed_again_for_every_pass(spark, rule_table, monkeypatch, fit):
+    """What a fit keeps between its passes stays in memory as it is, neither serialized nor compressed."""
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, level: levels.append(level) or persist(rdd, level))
+    fit(rule_table, ["a", "b"], "y", 2, 2)
+    assert len(levels) >= 3 and all(level.deserialized and level.useDisk for level in levels)
+
+
 def _counted(monkeypatch) -> list[int]:
     """Gets the number of rows of each call of ``np.bincount`` from now on."""
     sizes, bincount = [], np.bincount
