@@ -252,6 +252,23 @@ def test_boosting_counts_features_in_pairs(monkeypatch):
     assert (found == expected).all()
 
 
+def test_leaves_of_boosted_trees():
+    """Rows reach the same leaves however their bins lie in memory, and a leaf's number takes one byte."""
+    random = np.random.default_rng(3)
+    rows = random.integers(0, boosting.MAX_BINS, (500, 4), np.uint8)
+    grown = boosting.Trees(random.integers(0, 4, (2, 7)), random.integers(0, 31, (2, 7)), np.zeros((2, 8)))
+    for tree in range(2):
+        expected = []
+        for row in rows:
+            node = 0
+            for _ in range(3):
+                node = 2 * node + 1 + (row[grown.features[tree, node]] > grown.bins[tree, node])
+            expected.append(node - 7)
+        for laid in (rows, np.asfortranarray(rows)):
+            found = grown.leaves(laid, tree)
+            assert found.tolist() == expected and found.itemsize == 1
+
+
 @pytest.mark.parametrize("fit", [ML.fit_random_forest, ML.fit_gradient_boosting])
 def test_rows_are_not_packed_again_for_every_pass(spark, rule_table, monkeypatch, fit):
     """What a fit keeps between its passes stays in memory as it is, neither serialized nor compressed."""
