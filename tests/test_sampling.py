@@ -31,6 +31,14 @@ def test_keyed_subset_narrowing_matches_brute_force(spark, monkeypatch):
     assert _chosen(df, subset) == _brute_force(keys, "split", 7, 1234)
 
 
+def test_choosing_a_subset_converts_no_hash_to_a_number(spark):
+    """Hex digits sort like the numbers, and converting them takes as long as hashing."""
+    df = spark.range(100)
+    chosen = df.where(~S.keyed_subset(df, ["id"], "split", 42, m=20).predicate())
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert chosen.count() == 80 and "md5(" in plan and "conv(" not in plan
+
+
 def test_keyed_subset_ignores_partitioning(spark):
     df = spark.range(3000).withColumnRenamed("id", "k")
     a = S.keyed_subset(df.repartition(1), ["k"], "split", 42, fraction=0.2, rounding="ceil")
