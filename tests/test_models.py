@@ -285,6 +285,18 @@ def _counted(monkeypatch) -> list[int]:
     return sizes
 
 
+def test_trees_read_their_features_without_making_vectors(spark, rule_table):
+    """A vector for every row takes longer to write and read than the row takes to bin."""
+    for fit in (ML.fit_random_forest, ML.fit_gradient_boosting):
+        model = fit(rule_table, ["a", "c"], "y", 2, 2)
+        named = rule_table.selectExpr("a _input0", "c _input1", "'0' _label")
+        assert dict(model.transform(named).dtypes)["_features"] == "array<double>"
+        scored = ML.predict(model, rule_table, ["a", "c"], T.IntegerType()).select("k", "prediction")
+        vectors = VectorAssembler(inputCols=["a", "c"], outputCol="_features", handleInvalid="keep").transform(rule_table)
+        found = ML.classifier_stage(model).transform(vectors).where("a IS NOT NULL").selectExpr("k", "cast(_predicted_index as int) prediction")
+        assert found.exceptAll(scored).count() == 0
+
+
 def test_kept_predictions(spark):
     """The scored holdout can stay persisted, so that writing it out does not score it again."""
     rows = spark.range(200).selectExpr("id", "cast(id % 7 as double) a", "cast(id % 2 as int) y")
